@@ -56,16 +56,22 @@ def newest_submission_order():
     return [F.col("timestamp").desc_nulls_last(), F.col("row_id").desc()]
 
 
-def stage_form_response(raw: DataFrame, as_of: dt.date) -> DataFrame:
+def stage_form_response(raw: DataFrame, as_of: dt.date, numbers: DataFrame | None = None,
+                        deduplicated: bool = False) -> DataFrame:
     """Latest submission per job order, offer signed in ``as_of``'s year; 33 columns.
 
     Deduplication runs on all rows first, then the year filter: a newer
     submission from another year hides an older one from this year.  Row
     numbers are computed on the ``row_id`` column alone and joined to the
     surviving rows, so the wide rows cross the network once.
+
+    ``numbers`` may pass precomputed (row_id, source_row_number) pairs, and
+    ``deduplicated=True`` says ``raw`` already holds one row per job order
+    (both used when several reporting years share one pass).
     """
-    numbers = number_rows(raw.select("row_id"), ["row_id"])
-    latest = latest_per_key(raw, ["job_order_number"], newest_submission_order())
+    if numbers is None:
+        numbers = number_rows(raw.select("row_id"), ["row_id"])
+    latest = raw if deduplicated else latest_per_key(raw, ["job_order_number"], newest_submission_order())
     kept = in_reporting_year(latest, "offer_signature_date", as_of).join(numbers, "row_id")
     r = F.col
     out = kept.select(
@@ -95,13 +101,13 @@ def stage_form_response(raw: DataFrame, as_of: dt.date) -> DataFrame:
     return out
 
 
-def stage_form_activity(raw: DataFrame, cutoff: dt.datetime) -> DataFrame:
+def stage_form_activity(raw: DataFrame, cutoff: dt.datetime, keep_row_id: bool = False) -> DataFrame:
     """One row per submission and named recipient, submitted strictly after ``cutoff``.
 
     Recipients are numbered in (row_id, list position) order before the
     cutoff filter.  Each raw row reserves as many numbers as it has pieces, so
     numbering needs only (row_id, piece count); the rows are exploded after
-    the filter.
+    the filter.  ``keep_row_id`` adds the raw ``row_id`` (for per-submission counts).
     """
     text = F.col("activity_bonus_recipient_s__")
     listed = raw.where(text.isNotNull())
@@ -120,6 +126,7 @@ def stage_form_activity(raw: DataFrame, cutoff: dt.datetime) -> DataFrame:
         "activity_bonus_recipient",
         F.lit("form_activity").alias("source_key"),
         (F.col("_first_number") + F.col("_pos")).cast("long").alias("source_row_number"),
+        *(["row_id"] if keep_row_id else []),
     )
 
 
