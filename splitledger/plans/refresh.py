@@ -154,6 +154,10 @@ def merge_payout(spark: SparkSession, stored: DataFrame, earlier_raw: DataFrame,
     return kept_same.select(*COMMISSION_COLUMNS).unionByName(recomputed)
 
 
+# Marker the CSV reader gives a quoted empty field (a private-use character).
+_QUOTED_EMPTY = "\ue000"
+
+
 def load_csv_export(spark: SparkSession, path: str, schema, quarantine_location: str | None = None) -> DataFrame:
     """Read a spreadsheet-style CSV export with a declared schema, quarantining bad rows.
 
@@ -165,14 +169,21 @@ def load_csv_export(spark: SparkSession, path: str, schema, quarantine_location:
     from pyspark.sql import types as T
 
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField("_corrupt_record", T.StringType(), True)])
+    # An unquoted empty field is NULL; a quoted empty field ("") is empty text.
+    # The reader maps both to its null marker unless quoted empties get their
+    # own marker, which is turned back into '' below.
     df = (spark.read.schema(with_corrupt)
           .option("header", "true").option("multiLine", "true").option("escape", '"')
           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-          .option("nullValue", "").option("emptyValue", "")
+          .option("nullValue", "").option("emptyValue", _QUOTED_EMPTY)
           .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").option("dateFormat", "yyyy-MM-dd")
           .option("enforceSchema", "false")
           .csv(path))
+    for field in schema.fields:
+        if isinstance(field.dataType, T.StringType):
+            df = df.withColumn(field.name, F.when(F.col(field.name) == _QUOTED_EMPTY, F.lit(""))
+                               .otherwise(F.col(field.name)))
     df = df.checkpoint()
     bad = df.where(F.col("_corrupt_record").isNotNull())
     if quarantine_location:
