@@ -32,7 +32,9 @@ def reference_sql(name: str) -> str:
     if not deps:
         return body
     ctes = ", ".join(f"{d} AS ({reference_sql(d)})" for d in deps)
-    stripped = re.sub(r"^(\s*--[^\n]*\n)*", "", body)
-    if stripped.lstrip().upper().startswith("WITH"):
-        return f"WITH {ctes}, " + stripped.lstrip()[4:]
+    stripped = re.sub(r"^(\s*--[^\n]*\n)*", "", body).lstrip()
+    if stripped.upper().startswith("WITH RECURSIVE"):
+        return f"WITH RECURSIVE {ctes}, " + stripped[len("WITH RECURSIVE"):]
+    if stripped.upper().startswith("WITH"):
+        return f"WITH {ctes}, " + stripped[4:]
     return f"WITH {ctes} " + stripped
