@@ -59,7 +59,7 @@ def recruiter_year_summary(commission: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("invoices"),
         F.sum("commissionable_sales").cast("decimal(38,2)").alias("gross_sales"),
         F.sum("invoice_split_commissions_amount").cast("decimal(38,2)").alias("credited"),
-        F.avg(F.col("invoice_split_commissions_percent").cast("double")).alias("mean_share"),
+        (F.sum("invoice_split_commissions_percent").cast("double") / F.count(F.lit(1))).alias("mean_share"),
         F.min("inv_date").alias("first_inv_date"),
         F.max("inv_date").alias("last_inv_date"),
         F.count(F.when(F.col("inv_date").isNull(), 1)).alias("undated_invoices"))
