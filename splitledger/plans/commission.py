@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from splitledger.functions import round_money, surrogate_key
 from splitledger.operators.rollup import collect_notes, running_totals
+from splitledger.session import materialize
 
 COMMISSION_COLUMNS = [
     "commission_pk", "form_response_pk", "recruiter_name", "inv_date", "job_order_number",
@@ -44,7 +45,9 @@ def commission(credits: DataFrame, reset_yearly: bool = False) -> DataFrame:
     input); ``reset_yearly=True`` restarts them each calendar year of the
     invoice date.
     """
-    rolled = rollup_credits(credits)
+    # The running totals read the rolled rows twice (daily sums, then the
+    # join back), so they are written once instead of recomputed.
+    rolled = materialize(rollup_credits(credits))
     if reset_yearly:
         rolled = rolled.withColumn("_year", F.year("inv_date"))
     totals = running_totals(

@@ -61,9 +61,13 @@ def stage_form_response(raw: DataFrame, as_of: dt.date, numbers: DataFrame | Non
     """Latest submission per job order, offer signed in ``as_of``'s year; 33 columns.
 
     Deduplication runs on all rows first, then the year filter: a newer
-    submission from another year hides an older one from this year.  Row
-    numbers are computed on the ``row_id`` column alone and joined to the
-    surviving rows, so the wide rows cross the network once.
+    submission from another year hides an older one from this year.
+
+    Only narrow columns cross the network until the survivors are known: the
+    newest submission per job order is chosen from (job, time, row_id, offer
+    date), row numbers are computed from ``row_id`` alone, and the wide rows
+    are then joined to the surviving ids (a broadcast or a runtime bloom
+    filter keeps the other wide rows off the shuffle).
 
     ``numbers`` may pass precomputed (row_id, source_row_number) pairs, and
     ``deduplicated=True`` says ``raw`` already holds one row per job order
@@ -71,8 +75,10 @@ def stage_form_response(raw: DataFrame, as_of: dt.date, numbers: DataFrame | Non
     """
     if numbers is None:
         numbers = number_rows(raw.select("row_id"), ["row_id"])
-    latest = raw if deduplicated else latest_per_key(raw, ["job_order_number"], newest_submission_order())
-    kept = in_reporting_year(latest, "offer_signature_date", as_of).join(numbers, "row_id")
+    keys = raw.select("row_id", "job_order_number", "timestamp", "offer_signature_date")
+    latest = keys if deduplicated else latest_per_key(keys, ["job_order_number"], newest_submission_order())
+    survivors = in_reporting_year(latest, "offer_signature_date", as_of).select("row_id").join(numbers, "row_id")
+    kept = raw.join(survivors, "row_id")
     r = F.col
     out = kept.select(
         surrogate_key(F.lit("form_response"), "source_row_number").alias("form_response_pk"),

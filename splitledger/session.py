@@ -68,3 +68,14 @@ _LOCAL_DIRS: dict[str, str] = {}
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where a result feeds several branches of a plan (so it is computed
+    once) and to cut long lineage; a lost executor then recomputes from the
+    checkpoint, not from the raw exports.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
