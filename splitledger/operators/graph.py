@@ -6,7 +6,7 @@ group-by and a join, the edge set never grows, and the number of rounds is
 O(log^2 n) however long a chain is.  When the rounds stop changing the edges,
 every node points at the smallest node of its component.
 
-Each round's edges are checkpointed into the shared checkpoint folder, so
+Each round's edges are written to the shared folder, so
 lineage stays short and a lost executor recomputes one round, not all.
 """
 
@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from splitledger.session import materialize
+
 MAX_ROUNDS = 200
 
 
@@ -51,9 +53,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has one column ``node``; ``edges`` has columns ``u`` and ``v``
     of the same type.  Isolated nodes are their own component.
     """
-    current = _normalize(edges).checkpoint()
+    current = materialize(_normalize(edges), "components")
     for _ in range(MAX_ROUNDS):
-        nxt = _normalize(_small_star(_normalize(_large_star(current)))).checkpoint()
+        nxt = materialize(_normalize(_small_star(_normalize(_large_star(current)))), "components")
         changed = (nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count())
         current = nxt
         if changed == 0:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from splitledger.params import DEFAULT_PARAMS, RunParams
 from splitledger.plans import commission as commission_plan
 from splitledger.plans import invoices, staging
-from splitledger.session import materialize
 from splitledger.sources.readers import SourceTables
 
 
@@ -55,9 +54,9 @@ class Models:
     # intermediate
     @cached_property
     def credit_rows(self) -> DataFrame:
-        """Invoice-detail rows, written once: invoice detail, commission and the
-        reports built on them all read this copy."""
-        return materialize(invoices.credit_rows(self.form_response, self.config_relationship))
+        """Invoice-detail rows with the role ordinal (kept lazy; jobs that read
+        them several times write them once themselves)."""
+        return invoices.credit_rows(self.form_response, self.config_relationship)
 
     @cached_property
     def invoice_detail(self) -> DataFrame:

@@ -19,6 +19,7 @@ from splitledger.plans.quality import quality_report
 from splitledger.plans.staging import newest_submission_order
 from splitledger.operators.rollup import running_totals
 from splitledger.functions import surrogate_key
+from splitledger.session import materialize
 from splitledger.sources.sinks import publish_table, publish_view
 
 STAGING_VIEWS = {
@@ -35,18 +36,18 @@ STAGING_VIEWS = {
 def full_refresh(models: Models, warehouse: str) -> DataFrame:
     """Build every model in dependency order, store the marts, check, report sizes.
 
-    Staging and intermediate results are not stored; the staged submissions
-    and the invoice detail are checkpointed into the shared folder because
-    several outputs reuse them.  The marts are replaced atomically (a new
+    Staging and intermediate results are not stored as tables; the staged
+    submissions and the invoice detail are written once to the shared folder
+    because several outputs read them.  The marts are replaced atomically (a new
     committed version each run).  The 24 column checks run on the stored
     marts and their report is stored too; failures are reported, not raised.
     """
     spark = models.spark
-    models.__dict__["form_response"] = models.form_response.checkpoint()
+    models.__dict__["form_response"] = materialize(models.form_response, "stage_form_response")
     staged = {view: getattr(models, attr) for view, attr in STAGING_VIEWS.items()}
     for view, df in staged.items():
         publish_view(df, view)
-    credit_rows = models.credit_rows.checkpoint()
+    credit_rows = materialize(models.credit_rows, "credit_rows")
     detail = credit_rows.select(*invoices.INVOICE_DETAIL_COLUMNS)
     commission = build_commission(credit_rows)
     payout_path = publish_table(commission, os.path.join(warehouse, "commission_payout"))
@@ -85,8 +86,8 @@ def commission_history(models: Models, years: list[int]) -> DataFrame:
 
     parts = []
     raw = models.src.form_response
-    numbers = number_rows(raw.select("row_id"), ["row_id"]).checkpoint()
-    latest = latest_per_key(raw, ["job_order_number"], newest_submission_order()).checkpoint()
+    numbers = materialize(number_rows(raw.select("row_id"), ["row_id"]), "row_numbers")
+    latest = materialize(latest_per_key(raw, ["job_order_number"], newest_submission_order()), "latest")
     for year in years:
         staged = stage_form_response(latest, dt.date(year, 12, 31), numbers=numbers, deduplicated=True)
         credits = invoices.credit_rows(staged, models.config_relationship)
@@ -184,7 +185,7 @@ def load_csv_export(spark: SparkSession, path: str, schema, quarantine_location:
         if isinstance(field.dataType, T.StringType):
             df = df.withColumn(field.name, F.when(F.col(field.name) == _QUOTED_EMPTY, F.lit(""))
                                .otherwise(F.col(field.name)))
-    df = df.checkpoint()
+    df = materialize(df, "csv_export")
     bad = df.where(F.col("_corrupt_record").isNotNull())
     if quarantine_location:
         publish_table(bad.select(F.col("_corrupt_record").alias("line"),

@@ -70,12 +70,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+def materialize(df, name: str = "intermediate"):
+    """Write ``df`` once to the shared folder and continue from the written copy.
 
     Used where a result feeds several branches of a plan (so it is computed
-    once) and to cut long lineage; a lost executor then recomputes from the
-    checkpoint, not from the raw exports.
+    once, not once per branch) and to cut long lineage: a lost executor then
+    re-reads the written files instead of recomputing from the raw exports.
+    A plain Parquet write computes the rows a single time, where an
+    RDD checkpoint would compute them once to count and again to save.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
