@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from splitledger.params import DEFAULT_PARAMS, RunParams
 from splitledger.plans import calendar, quality, refresh
 from splitledger.plans.models import Models
+from splitledger.session import materialize
 from splitledger.sources.sinks import publish_table, read_table, warehouse_dir
 
 
@@ -21,8 +22,14 @@ def dim_date(spark: SparkSession, source_dir: str, params: RunParams = DEFAULT_P
 
 
 def model_outputs(m: Models) -> dict[str, DataFrame]:
-    """Every model the declared checks look at, unstored (the marts as computed)."""
+    """Every model the declared checks look at, unstored (the marts as computed).
+
+    The staged submissions and the credit rows feed several checks, so they
+    are written once to the shared folder and read from there.
+    """
     p = m.params
+    m.__dict__["form_response"] = materialize(m.form_response, "stage_form_response")
+    m.__dict__["credit_rows"] = materialize(m.credit_rows, "credit_rows")
     return {
         "stage_config_bonus": m.config_bonus,
         "stage_config_commission": m.config_commission,
