@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitledger.functions import surrogate_key
 from splitledger.operators.credits import (active_splits, describe_split, lookup_email,
                                            unpivot_credits, validate_splits)
+from splitledger.operators.derive import billable_only, credit_amount, due_date
 from splitledger.operators.rows import latest_per_key
 
 INVOICE_DETAIL_COLUMNS = [
@@ -26,15 +27,13 @@ def billable_invoices(responses: DataFrame) -> DataFrame:
     ``inv_date`` is the anchor date the terms name; the due date adds the term
     days.  Either missing gives a NULL due date.  Zero and negative amounts stay.
     """
-    return (responses.where(F.col("invoice_amount").isNotNull())
-            .withColumn("inv_date", F.col("payment_term_date"))
-            .withColumn("inv_due_date", F.date_add(F.col("inv_date"), F.col("payment_term_number"))))
+    return due_date(billable_only(responses).withColumn("inv_date", F.col("payment_term_date")),
+                    "inv_date", "payment_term_number", "inv_due_date")
 
 
 def unpivot_credit_roles(responses: DataFrame) -> DataFrame:
     """Five role rows per billable invoice, before any filtering."""
-    billable = responses.where(F.col("invoice_amount").isNotNull())
-    return unpivot_credits(billable, ["form_response_pk", "job_order_number"]).select(
+    return unpivot_credits(billable_only(responses), ["form_response_pk", "job_order_number"]).select(
         "form_response_pk", "job_order_number", F.col("role_ordinal").cast("int"),
         "credit_role", "recruiter_name", "credit_percentage")
 
@@ -58,7 +57,7 @@ def credit_rows(responses: DataFrame, relationships: DataFrame, dedupe: bool = F
     joined = lookup_email(active_credit_candidates(responses), rel)
     return (
         validate_splits(joined)
-        .withColumn("credit_amount", F.col("credit_percentage") * F.col("invoice_amount"))
+        .transform(credit_amount)
         .withColumn("split_description", describe_split(F.col("credit_percentage"), F.col("credit_role")))
         .withColumn("invoice_detail_pk", surrogate_key("form_response_pk", "recruiter_email", "credit_role"))
     )
@@ -82,6 +81,3 @@ def invalid_split_invoices(detail: DataFrame) -> DataFrame:
                  F.sum("credit_percentage").cast("decimal(19,6)").alias("share_total"),
                  F.count(F.lit(1)).alias("credit_rows")))
 
-
-def share_total_window():
-    return Window.partitionBy("form_response_pk")

@@ -74,12 +74,13 @@ def reporting_years(raw: DataFrame) -> list[int]:
 
 
 def commission_history(models: Models, years: list[int]) -> DataFrame:
-    """Commission as each yearly run would give it, for all ``years`` in one pass.
+    """Commission as each yearly run would give it, for all ``years``.
 
-    Deduplication and row numbers do not depend on the year, and every kept
-    submission belongs to the year of its offer date, so one staged pass
-    tagged with ``report_year`` replaces one run per year; running totals are
-    partitioned by the year so each year's totals see only its own rows.
+    Deduplication and row numbers do not depend on the year, so they are
+    computed once and written to the shared folder; each year then only
+    filters the deduplicated rows by its offer year and builds its credits
+    and running totals from them.  Every kept submission belongs to exactly
+    one year, so the yearly branches read disjoint rows.
     """
     from splitledger.operators.rows import number_rows
     from splitledger.plans.staging import stage_form_response

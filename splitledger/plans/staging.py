@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splitledger.functions import (clean_percentage, payment_term_days, split_names,
-                                   surrogate_key)
+from splitledger.functions import clean_percentage, payment_term_days, surrogate_key
+from splitledger.operators.derive import after_cutoff, explode_recipients, in_reporting_year, received_date
 from splitledger.operators.rows import conform_columns, latest_per_key, number_rows, tag_source
 
 WORK_START = "Work Start Date"
@@ -45,12 +45,6 @@ def year_bounds(as_of: dt.date) -> tuple[dt.date, dt.date]:
     return dt.date(as_of.year, 1, 1), dt.date(as_of.year + 1, 1, 1)
 
 
-def in_reporting_year(df: DataFrame, column: str, as_of: dt.date) -> DataFrame:
-    """Rows whose date lies in ``as_of``'s calendar year, as a range the scan can use."""
-    start, end = year_bounds(as_of)
-    return df.where((F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(end)))
-
-
 def newest_submission_order():
     """Newest first: greatest time (NULL times last), then greatest row_id."""
     return [F.col("timestamp").desc_nulls_last(), F.col("row_id").desc()]
@@ -119,10 +113,9 @@ def stage_form_activity(raw: DataFrame, cutoff: dt.datetime, keep_row_id: bool =
     listed = raw.where(text.isNotNull())
     counts = listed.select("row_id", F.size(F.split(text, ",")).alias("_pieces"))
     first_numbers = number_rows(counts, ["row_id"], weight="_pieces", out="_first_number")
-    kept = listed.where(F.col("timestamp") > F.lit(cutoff)).join(
+    kept = after_cutoff(listed, "timestamp", cutoff).join(
         first_numbers.select("row_id", "_first_number"), "row_id")
-    exploded = kept.select(
-        "*", F.posexplode(split_names(text)).alias("_pos", "activity_bonus_recipient"))
+    exploded = explode_recipients(kept, "activity_bonus_recipient_s__", "activity_bonus_recipient", "_pos")
     return exploded.select(
         surrogate_key(F.lit("form_activity"), F.col("_first_number") + F.col("_pos"))
         .alias("form_activity_pk"),
@@ -138,10 +131,10 @@ def stage_form_activity(raw: DataFrame, cutoff: dt.datetime, keep_row_id: bool =
 
 def stage_form_payment(raw: DataFrame) -> DataFrame:
     """One row per raw payment row (repeats stay) with the received date and name."""
-    return stage(raw, "form_payment", [
-        (F.col("Job_Order_Number"), "job_order_number"),
-        (F.to_date(F.col("Payment_Received_Date")), "payment_received_date"),
-        (F.col("Employee__Name"), "recruiter_name"),
+    return stage(received_date(raw, "Payment_Received_Date"), "form_payment", [
+        ("Job_Order_Number", "job_order_number"),
+        ("payment_received_date", "payment_received_date"),
+        ("Employee__Name", "recruiter_name"),
     ])
 
 
