@@ -230,20 +230,18 @@ def activity_recipients_monthly(spark: SparkSession, source_dir: str, params: Ru
 def payout_ledger(spark: SparkSession, source_dir: str, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
     """Commission and bonus entries in one ledger."""
     m = _m(spark, source_dir, params)
-    tiered = payroll.tiered_commission(m.commission, m.config_commission)
-    runs = payroll.payroll_run_dates(payroll.commission_hold_dates(m.commission, m.config_relationship,
-                                                                   m.src.form_payment))
-    return payroll.payout_ledger(m.commission, tiered, runs, payroll.threshold_bonus(m.commission, m.config_bonus),
+    pays = payroll.commission_payments(m.commission, m.config_commission, m.config_relationship,
+                                       m.src.form_payment)
+    return payroll.payout_ledger(pays, payroll.threshold_bonus(m.commission, m.config_bonus),
                                  payroll.activity_bonus(m.form_activity, m.config_bonus))
 
 
 def draw_netting(spark: SparkSession, source_dir: str, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
     """Draws netted against earned commission per pay cycle."""
     m = _m(spark, source_dir, params)
-    tiered = payroll.tiered_commission(m.commission, m.config_commission)
-    runs = payroll.payroll_run_dates(payroll.commission_hold_dates(m.commission, m.config_relationship,
-                                                                   m.src.form_payment))
-    return payroll.draw_netting(tiered, runs, m.config_draw)
+    pays = payroll.commission_payments(m.commission, m.config_commission, m.config_relationship,
+                                       m.src.form_payment)
+    return payroll.draw_netting(pays, m.config_draw)
 
 
 def effective_config_intervals(spark: SparkSession, source_dir: str, params: RunParams = DEFAULT_PARAMS) -> DataFrame:

@@ -19,63 +19,114 @@ def _pick_per(df: DataFrame, key: str, order) -> DataFrame:
     return latest_per_key(df, [key], order)
 
 
-def tiered_commission(commission: DataFrame, config_commission: DataFrame) -> DataFrame:
-    """Rate each commission row by the band its running credit total falls in.
+def with_tier(rows: DataFrame, config_commission: DataFrame) -> DataFrame:
+    """Add ``commission_tier`` and ``commission_percentage`` to commission rows.
 
     Bands come from the recruiter's newest configuration version in force on
     the invoice date; the band holds lower <= total < higher (NULL higher is
-    open); among several, the latest row.  The whole credit takes that rate.
+    open); among several, the latest row.  A row whose newest version has no
+    such band, or has no version, gets NULLs.
+
+    The roster-sized band table is broadcast, each row meets at most its own
+    recruiter's bands, and one window per commission row picks the band, so
+    the rows are shuffled once and never joined back.
     """
     bands = broadcast_if_small(config_commission.select(
-        F.col("employee_name").alias("_name"), "effective_from", "lower_amount", "higher_amount",
-        "commission_tier", "commission_percentage", "source_row_number"))
+        F.col("employee_name").alias("_t_name"), F.col("effective_from").alias("_t_eff"),
+        F.col("lower_amount").alias("_t_lower"), F.col("higher_amount").alias("_t_higher"),
+        F.col("commission_tier").alias("_t_tier"), F.col("commission_percentage").alias("_t_pct"),
+        F.col("source_row_number").alias("_t_srn")))
+    cand = rows.join(bands, (F.col("recruiter_name") == F.col("_t_name"))
+                     & (F.col("_t_eff") <= F.col("inv_date")), "left")
+    per_row = Window.partitionBy("commission_pk")
+    newest = F.max("_t_eff").over(per_row)
+    in_band = ((F.col("_t_eff") == newest) & (F.col("_t_lower") <= F.col("total_commission_ytd"))
+               & (F.col("_t_higher").isNull() | (F.col("total_commission_ytd") < F.col("_t_higher"))))
+    flagged = cand.withColumn("_t_match", F.coalesce(in_band, F.lit(False)))
+    pick = per_row.orderBy(F.col("_t_match").desc(), F.col("_t_srn").desc_nulls_last())
+    chosen = flagged.withColumn("_t_r", F.row_number().over(pick)).where("_t_r = 1")
+    return (chosen
+            .withColumn("commission_tier", F.when(F.col("_t_match"), F.col("_t_tier")))
+            .withColumn("commission_percentage", F.when(F.col("_t_match"), F.col("_t_pct")))
+            .drop(*[c for c in chosen.columns if c.startswith("_t_")]))
+
+
+def with_hold(rows: DataFrame, relationships: DataFrame, raw_payments: DataFrame) -> DataFrame:
+    """Add hold days, guarantee end, first payment and the resolved pay date to commission rows.
+
+    Hold days come from the relationship row of the exact name with the
+    latest ``effective_from`` on or before the invoice date (ties to the latest
+    row).  The pick is a window per commission row over a broadcast lookup, so
+    rows already partitioned by commission key are not shuffled again.
+    """
+    from splitledger.plans.payments import payments_per_job
+
+    rel = broadcast_if_small(relationships.select(
+        F.col("primary_recruiter_name").alias("_h_name"), F.col("effective_from").alias("_h_eff"),
+        F.col("commission_hold_days").alias("_h_days"), F.col("source_row_number").alias("_h_srn")))
+    cand = rows.join(rel, (F.col("recruiter_name") == F.col("_h_name"))
+                     & (F.col("_h_eff") <= F.col("inv_date")), "left")
+    pick = Window.partitionBy("commission_pk").orderBy(F.col("_h_eff").desc_nulls_last(),
+                                                       F.col("_h_srn").desc_nulls_last())
+    chosen = (cand.withColumn("_h_r", F.row_number().over(pick)).where("_h_r = 1")
+              .withColumn("commission_hold_days", F.col("_h_days").cast("int")))
+    first_paid = payments_per_job(raw_payments).select("job_order_number", "first_payment_date")
+    out = chosen.drop(*[c for c in chosen.columns if c.startswith("_h_")]).join(
+        first_paid, "job_order_number", "left")
+    guarantee = F.date_add("inv_date", F.col("commission_hold_days"))
+    return (out.withColumn("guarantee_period_end", guarantee)
+            .withColumn("commission_pay_date",
+                        F.when(guarantee.isNotNull() & F.col("first_payment_date").isNotNull(),
+                               F.greatest(guarantee, F.col("first_payment_date")))))
+
+
+def with_pay_run(rows: DataFrame) -> DataFrame:
+    """Add the payroll run paying each row: the pay date of its resolved pay date's cycle."""
+    d = F.col("commission_pay_date")
+    return rows.withColumn("pay_cycle_start", pay_cycle_start(d)).withColumn("date_paid", pay_date(d))
+
+
+def with_commission_amount(rows: DataFrame) -> DataFrame:
+    """Credit x tier rate, rounded half away from zero to cents."""
+    return rows.withColumn("commission_amount", round_money(
+        F.col("invoice_split_commissions_amount") * F.col("commission_percentage")).cast("decimal(38,2)"))
+
+
+def tiered_commission(commission: DataFrame, config_commission: DataFrame) -> DataFrame:
+    """Rate each commission row by the band its running credit total falls in."""
     rows = commission.select("commission_pk", "recruiter_name", "inv_date", "total_commission_ytd",
                              "invoice_split_commissions_amount")
-    cand = rows.join(bands, (F.col("recruiter_name") == F.col("_name"))
-                     & (F.col("effective_from") <= F.col("inv_date")))
-    newest = F.max("effective_from").over(Window.partitionBy("commission_pk"))
-    in_force = cand.withColumn("_newest", newest).where(F.col("effective_from") == F.col("_newest"))
-    in_band = in_force.where((F.col("lower_amount") <= F.col("total_commission_ytd"))
-                             & (F.col("higher_amount").isNull()
-                                | (F.col("total_commission_ytd") < F.col("higher_amount"))))
-    chosen = _pick_per(in_band, "commission_pk", [F.col("source_row_number").desc()]).select(
-        "commission_pk", "commission_tier", "commission_percentage")
-    return rows.join(chosen, "commission_pk", "left").select(
+    return with_commission_amount(with_tier(rows, config_commission)).select(
         "commission_pk", "recruiter_name", "inv_date", "total_commission_ytd", "commission_tier",
-        "commission_percentage",
-        round_money(F.col("invoice_split_commissions_amount") * F.col("commission_percentage"))
-        .cast("decimal(38,2)").alias("commission_amount"))
+        "commission_percentage", "commission_amount")
 
 
 def commission_hold_dates(commission: DataFrame, relationships: DataFrame, raw_payments: DataFrame) -> DataFrame:
     """When each commission may be paid: the later of the hold end and the first payment."""
-    from splitledger.plans.payments import payments_per_job
-
-    rel = broadcast_if_small(relationships.select(
-        F.col("primary_recruiter_name").alias("_name"), "effective_from", "commission_hold_days",
-        "source_row_number"))
     rows = commission.select("commission_pk", "recruiter_name", "job_order_number", "inv_date")
-    cand = rows.join(rel, (F.col("recruiter_name") == F.col("_name"))
-                     & (F.col("effective_from") <= F.col("inv_date")))
-    chosen = _pick_per(cand, "commission_pk", [F.col("effective_from").desc(),
-                                               F.col("source_row_number").desc()]).select(
-        "commission_pk", "commission_hold_days")
-    first_paid = payments_per_job(raw_payments).select("job_order_number", "first_payment_date")
-    out = rows.join(chosen, "commission_pk", "left").join(first_paid, "job_order_number", "left")
-    guarantee = F.date_add("inv_date", F.col("commission_hold_days"))
-    return out.select(
-        "commission_pk", "recruiter_name", "job_order_number", "inv_date",
-        F.col("commission_hold_days").cast("int").alias("commission_hold_days"),
-        guarantee.alias("guarantee_period_end"), "first_payment_date",
-        F.when(guarantee.isNotNull() & F.col("first_payment_date").isNotNull(),
-               F.greatest(guarantee, F.col("first_payment_date"))).alias("commission_pay_date"))
+    return with_hold(rows, relationships, raw_payments).select(
+        "commission_pk", "recruiter_name", "job_order_number", "inv_date", "commission_hold_days",
+        "guarantee_period_end", "first_payment_date", "commission_pay_date")
 
 
 def payroll_run_dates(hold_dates: DataFrame) -> DataFrame:
     """The semi-monthly payroll run paying each commission (on or after its pay date)."""
-    d = F.col("commission_pay_date")
-    return hold_dates.select("commission_pk", "recruiter_name", "commission_pay_date",
-                             pay_cycle_start(d).alias("pay_cycle_start"), pay_date(d).alias("date_paid"))
+    return with_pay_run(hold_dates).select("commission_pk", "recruiter_name", "commission_pay_date",
+                                           "pay_cycle_start", "date_paid")
+
+
+def commission_payments(commission: DataFrame, config_commission: DataFrame, relationships: DataFrame,
+                        raw_payments: DataFrame) -> DataFrame:
+    """Commission rows with tier, amount, hold, first payment and payroll run, in one chain.
+
+    Both picks are windows over the same commission key, so the rows are
+    shuffled once for them (plus once by job order for the payment dates).
+    """
+    rows = commission.select("commission_pk", "recruiter_name", "job_order_number", "inv_date",
+                             "total_commission_ytd", "invoice_split_commissions_amount",
+                             "invoice_split_commissions_percent")
+    tiered = with_commission_amount(with_tier(rows, config_commission))
+    return with_pay_run(with_hold(tiered, relationships, raw_payments))
 
 
 def threshold_bonus(commission: DataFrame, config_bonus: DataFrame, plan: str = "Annual") -> DataFrame:
@@ -125,17 +176,17 @@ def activity_recipients_monthly(activity_with_row_id: DataFrame) -> DataFrame:
                  F.max("last_modified").alias("last_named")))
 
 
-def payout_ledger(commission: DataFrame, tiered: DataFrame, runs: DataFrame,
-                  annual: DataFrame, activity: DataFrame) -> DataFrame:
-    """One ledger of commission, annual-bonus and activity-bonus entries."""
-    commissions = (tiered.select("commission_pk", "recruiter_name", "commission_amount")
-                   .join(runs.select("commission_pk", "date_paid"), "commission_pk", "left")
-                   .join(commission.select("commission_pk", "invoice_split_commissions_percent"),
-                         "commission_pk", "left")
-                   .select(F.lit("commission").alias("entry_type"), F.col("commission_pk").alias("entry_key"),
-                           "recruiter_name", F.col("date_paid").alias("entry_date"),
-                           F.col("commission_amount").cast("decimal(38,2)").alias("amount"),
-                           (F.col("invoice_split_commissions_percent") == 1).alias("is_valid_split")))
+def payout_ledger(payments: DataFrame, annual: DataFrame, activity: DataFrame) -> DataFrame:
+    """One ledger of commission, annual-bonus and activity-bonus entries.
+
+    ``payments`` are commission rows with amount and payroll run (see
+    ``commission_payments``); ``annual`` and ``activity`` are the bonus awards.
+    """
+    commissions = payments.select(
+        F.lit("commission").alias("entry_type"), F.col("commission_pk").alias("entry_key"),
+        "recruiter_name", F.col("date_paid").alias("entry_date"),
+        F.col("commission_amount").cast("decimal(38,2)").alias("amount"),
+        (F.col("invoice_split_commissions_percent") == 1).alias("is_valid_split"))
     annual_rows = annual.select(
         F.lit("annual_bonus").alias("entry_type"), F.col("config_bonus_pk").alias("entry_key"),
         F.col("employee_name").alias("recruiter_name"), F.col("bonus_date").alias("entry_date"),
@@ -197,13 +248,14 @@ def config_as_of_lookup(candidates: DataFrame, intervals: DataFrame) -> DataFram
         "recruiter_email", "config_commission_relationship_pk")
 
 
-def draw_netting(tiered: DataFrame, runs: DataFrame, config_draw: DataFrame) -> DataFrame:
+def draw_netting(payments: DataFrame, config_draw: DataFrame) -> DataFrame:
     """Net draws (advances) against earned commission per recruiter and pay cycle.
 
     Rules of this report (the configuration gives amounts, not a procedure):
 
-    * Earned commission is ``commission_amount`` of each commission row, paid
-      in the payroll run ``date_paid``; rows without a run or amount are left out.
+    * Earned commission is ``commission_amount`` of each row of ``payments``
+      (see ``commission_payments``), paid in the payroll run ``date_paid``;
+      rows without a run or amount are left out.
     * Every semi-monthly pay date of a draw rule's period ``[draw_start_date,
       draw_end_date]`` is a cycle of that rule's recruiter (exact name).
     * A cycle's draw is ``draw_amount`` while the rule's cumulative draws stay
@@ -216,8 +268,7 @@ def draw_netting(tiered: DataFrame, runs: DataFrame, config_draw: DataFrame) ->
       clipped at zero, computed with window functions over the recruiter's
       cycles (one row per pay date, so groups stay small).
     """
-    earned = (tiered.join(runs.select("commission_pk", "date_paid"), "commission_pk")
-              .where(F.col("date_paid").isNotNull() & F.col("commission_amount").isNotNull())
+    earned = (payments.where(F.col("date_paid").isNotNull() & F.col("commission_amount").isNotNull())
               .groupBy("recruiter_name", F.col("date_paid").alias("pay_date"))
               .agg(F.sum("commission_amount").alias("earned")))
     rules = config_draw.where(F.col("draw_start_date").isNotNull() & F.col("draw_end_date").isNotNull()

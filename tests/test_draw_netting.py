@@ -3,10 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from splitledger.plans.payroll import draw_netting
-from splitledger.functions import pay_date
 
 
 def test_matches_sequential_balance(spark):
@@ -17,11 +14,10 @@ def test_matches_sequential_balance(spark):
         "draw_amount decimal(14,2), draw_max decimal(14,2), balance_owed decimal(14,2)")
     earned = [(dt.date(2026, 1, 15), D("100.00")), (dt.date(2026, 2, 15), D("9000.00")),
               (dt.date(2026, 3, 31), D("50.00"))]
-    tiered = spark.createDataFrame([(f"c{i}", "Ann", amt) for i, (_, amt) in enumerate(earned)],
-                                   "commission_pk string, recruiter_name string, commission_amount decimal(38,2)")
-    runs = spark.createDataFrame([(f"c{i}", day) for i, (day, _) in enumerate(earned)],
-                                 "commission_pk string, date_paid date")
-    got = draw_netting(tiered, runs, draws).orderBy("pay_date").collect()
+    payments = spark.createDataFrame([(f"c{i}", "Ann", amt, day) for i, (day, amt) in enumerate(earned)],
+                                     "commission_pk string, recruiter_name string, commission_amount decimal(38,2), "
+                                     "date_paid date")
+    got = draw_netting(payments, draws).orderBy("pay_date").collect()
     cycles = sorted({dt.date(2026, m, 15) for m in (1, 2, 3)} | {dt.date(2026, 1, 31), dt.date(2026, 2, 28),
                                                                  dt.date(2026, 3, 31)})
     assert [r.pay_date for r in got] == cycles

@@ -10,7 +10,7 @@ from splitledger.sources.sinks import publish_table, read_table
 
 
 def test_new_version_replaces_and_partial_files_are_ignored(spark):
-    root = tempfile.mkdtemp(prefix="sink-", dir=os.environ.get("TMPDIR", "/tmp"))
+    root = tempfile.mkdtemp(prefix="sink-")
     location = os.path.join(root, "t")
     publish_table(spark.range(5), location)
     # A stopped run: a version folder with data but no commit.
