@@ -226,26 +226,26 @@ def config_as_of_lookup(candidates: DataFrame, intervals: DataFrame) -> DataFram
     """Each active credit's email from the relationship row in force on its invoice date.
 
     Undated credits use the name's newest interval.  The interval table is
-    roster-sized and broadcast after a size check.
+    roster-sized and broadcast after a size check; a left join keeps every
+    credit and one window per credit picks the interval (latest row among
+    several), so the credits are shuffled once and never joined back.
     """
     iv = broadcast_if_small(intervals.where(F.col("valid_from").isNotNull()).select(
-        F.col("primary_recruiter_name").alias("_name"), "valid_from", "valid_to",
-        F.col("primary_recruiter_email").alias("_email"), "config_commission_relationship_pk",
-        "source_row_number"))
+        F.col("primary_recruiter_name").alias("_name"), F.col("valid_from").alias("_from"),
+        F.col("valid_to").alias("_to"), F.col("primary_recruiter_email").alias("_email"),
+        F.col("config_commission_relationship_pk").alias("_pk"), F.col("source_row_number").alias("_srn")))
     rows = candidates.select("form_response_pk", "credit_role", "recruiter_name", "inv_date", "credit_amount")
     in_force = (F.col("inv_date").isNull()
-                | ((F.col("valid_from") <= F.col("inv_date"))
-                   & (F.col("valid_to").isNull() | (F.col("inv_date") < F.col("valid_to")))))
-    cand = rows.join(iv, (F.col("recruiter_name") == F.col("_name")) & in_force)
+                | ((F.col("_from") <= F.col("inv_date"))
+                   & (F.col("_to").isNull() | (F.col("inv_date") < F.col("_to")))))
+    cand = rows.join(iv, (F.col("recruiter_name") == F.col("_name")) & in_force, "left")
     pick = Window.partitionBy("form_response_pk", "credit_role").orderBy(
-        F.when(F.col("inv_date").isNull(), F.col("valid_from")).desc_nulls_last(),
-        F.col("source_row_number").desc())
-    chosen = (cand.withColumn("_r", F.row_number().over(pick)).where("_r = 1")
-              .select("form_response_pk", "credit_role", F.col("_email").alias("recruiter_email"),
-                      "config_commission_relationship_pk"))
-    return rows.join(chosen, ["form_response_pk", "credit_role"], "left").select(
-        "form_response_pk", "credit_role", "recruiter_name", "inv_date", "credit_amount",
-        "recruiter_email", "config_commission_relationship_pk")
+        F.when(F.col("inv_date").isNull(), F.col("_from")).desc_nulls_last(),
+        F.col("_srn").desc_nulls_last())
+    chosen = cand.withColumn("_r", F.row_number().over(pick)).where("_r = 1")
+    return chosen.select("form_response_pk", "credit_role", "recruiter_name", "inv_date", "credit_amount",
+                         F.col("_email").alias("recruiter_email"),
+                         F.col("_pk").alias("config_commission_relationship_pk"))
 
 
 def draw_netting(payments: DataFrame, config_draw: DataFrame) -> DataFrame:

@@ -102,3 +102,16 @@ def test_pay_cycle_invariants_over_calendar(spark):
     bad = cal.where((F.col("pay_cycle_start") > F.col("date_day")) | (F.col("date_day") > F.col("pay_date"))
                     | (F.col("next_pay_date") <= F.col("date_day")) | (F.col("pay_cycle_end") != F.col("pay_date")))
     assert cal.count() == 1096 and bad.count() == 0
+
+
+def test_utc_day_helpers_ignore_session_zone(spark):
+    from splitledger.streaming.jobs import as_utc_instant, utc_date
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([(dt.datetime(2026, 3, 8, 23, 30),), (dt.datetime(2026, 3, 9, 0, 5),)],
+                                   "t timestamp_ntz")
+        got = [r[0] for r in df.select(utc_date(as_utc_instant(F.col("t")))).collect()]
+        assert got == [dt.date(2026, 3, 8), dt.date(2026, 3, 9)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
