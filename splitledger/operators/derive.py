@@ -48,7 +48,8 @@ def billable_only(df: DataFrame, amount: str = "invoice_amount") -> DataFrame:
 
 def after_cutoff(df: DataFrame, ts: str, cutoff: dt.datetime) -> DataFrame:
     """Rows strictly after the cutoff; NULL times drop, the cutoff instant itself drops."""
-    return df.where(F.col(ts) > F.lit(cutoff))
+    bound = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    return df.where(F.col(ts) > bound)
 
 
 def in_reporting_year(df: DataFrame, column: str, as_of: dt.date) -> DataFrame:
