@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitledger.functions import has_visible_text
+from splitledger.operators.joins import broadcast_if_small
+from splitledger.operators.rows import latest_per_key
 
 # The five credit roles of a deal form, in form order: (ordinal, role label,
 # column prefix of its ``_percentage`` / ``_recruiter`` pair).
@@ -39,17 +41,20 @@ def active_splits(df: DataFrame, name: str = "recruiter_name", share: str = "cre
     return df.where(has_visible_text(F.col(name)) & (F.col(share) > 0))
 
 
-def lookup_email(credits: DataFrame, relationships: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
+def lookup_email(credits: DataFrame, relationships: DataFrame, dedupe: bool = False) -> DataFrame:
     """Left join on the exact recruiter name: no match gives a NULL email, several
     relationship rows of one name multiply the credit rows.
 
-    ``relationships`` is a staged relationship table; ``lookup`` may pass an
-    already reduced (name, email) table instead.  The roster-sized side is
-    broadcast after a size check.
+    ``relationships`` is a staged relationship table.  ``dedupe=True`` first
+    keeps one row per name (latest ``effective_from``, NULL lowest, ties to the
+    latest row), so repeated configuration rows cannot multiply credits.  The
+    roster-sized side is broadcast after a size check.
     """
-    from splitledger.operators.joins import broadcast_if_small
-
-    side = lookup if lookup is not None else relationships.select(
+    if dedupe:
+        relationships = latest_per_key(relationships, ["primary_recruiter_name"],
+                                       [F.col("effective_from").desc_nulls_last(),
+                                        F.col("source_row_number").desc()])
+    side = relationships.select(
         F.col("primary_recruiter_name").alias("recruiter_name"),
         F.col("primary_recruiter_email").alias("recruiter_email"))
     return credits.join(broadcast_if_small(side), "recruiter_name", "left")

@@ -9,7 +9,6 @@ from splitledger.functions import surrogate_key
 from splitledger.operators.credits import (active_splits, describe_split, lookup_email,
                                            unpivot_credits, validate_splits)
 from splitledger.operators.derive import billable_only, credit_amount, due_date
-from splitledger.operators.rows import latest_per_key
 
 INVOICE_DETAIL_COLUMNS = [
     "invoice_detail_pk", "form_response_pk", "job_order_number", "client_name", "candidate_name",
@@ -43,18 +42,9 @@ def active_credit_candidates(responses: DataFrame) -> DataFrame:
     return active_splits(unpivot_credits(billable_invoices(responses), INVOICE_FIELDS))
 
 
-def dedupe_relationships(relationships: DataFrame) -> DataFrame:
-    """One relationship row per exact name: latest ``effective_from`` (NULL lowest),
-    ties to the latest row."""
-    return latest_per_key(relationships, ["primary_recruiter_name"],
-                          [F.col("effective_from").desc_nulls_last(),
-                           F.col("source_row_number").desc()])
-
-
 def credit_rows(responses: DataFrame, relationships: DataFrame, dedupe: bool = False) -> DataFrame:
     """Invoice detail plus ``role_ordinal`` (kept for ordering the notes)."""
-    rel = dedupe_relationships(relationships) if dedupe else relationships
-    joined = lookup_email(active_credit_candidates(responses), rel)
+    joined = lookup_email(active_credit_candidates(responses), relationships, dedupe=dedupe)
     return (
         validate_splits(joined)
         .transform(credit_amount)
