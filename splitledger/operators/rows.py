@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,26 @@ def tag_source(df: DataFrame, name: str, column: str = "source_key") -> DataFram
     return df.withColumn(column, F.lit(name))
 
 
+def _ordered_buckets(df: DataFrame, column: str, rows: int, rows_per_bucket: int) -> DataFrame:
+    """Add ``_bucket``: consecutive ranges of ``column`` holding about equal row counts.
+
+    Range bounds are approximate quantiles of the column, so a dense run of
+    ids next to a sparse tail still splits evenly.  ``Bucketizer`` assigns a
+    bucket by binary search on the bounds; the double cast is monotonic, so
+    buckets stay ordered ranges even for ids beyond 2**53.  NULLs go first.
+    """
+    buckets = max(1, min(MAX_BUCKETS, math.ceil(rows / rows_per_bucket)))
+    if buckets == 1:
+        return df.withColumn("_bucket", F.when(F.col(column).isNull(), F.lit(-1)).otherwise(F.lit(0)))
+    cuts = df.approxQuantile(column, [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets))
+    splits = [-math.inf] + sorted(set(cuts)) + [math.inf]
+    bucketizer = Bucketizer(splits=splits, inputCol="_bucket_in", outputCol="_bucket_out", handleInvalid="keep")
+    out = bucketizer.transform(df.withColumn("_bucket_in", F.col(column).cast("double")))
+    return (out.withColumn("_bucket", F.when(F.col(column).isNull(), F.lit(-1))
+                           .otherwise(F.col("_bucket_out").cast("long")))
+            .drop("_bucket_in", "_bucket_out"))
+
+
 def number_rows(df: DataFrame, order_by: Sequence[str], bucket_col: str | None = None,
                 out: str = "source_row_number", weight: str | None = None,
                 rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
@@ -33,8 +54,9 @@ def number_rows(df: DataFrame, order_by: Sequence[str], bucket_col: str | None =
 
     A window with an order and no partition sends every row to one task.
     Instead rows fall into ordered buckets of ``bucket_col`` (the first order
-    column by default, a long), each bucket is numbered by its own window
-    task, and a prefix sum over the small per-bucket counts (at most
+    column by default), cut at approximate quantiles so each holds about
+    ``rows_per_bucket`` rows; each bucket is numbered by its own window task,
+    and a prefix sum over the small per-bucket counts (at most
     ``MAX_BUCKETS`` rows, broadcast) shifts each bucket's numbers.  The
     result depends only on the data, not on files or partitions.  Rows equal
     in every order column get distinct numbers in arbitrary order.
@@ -45,15 +67,10 @@ def number_rows(df: DataFrame, order_by: Sequence[str], bucket_col: str | None =
     """
     bucket_col = bucket_col or order_by[0]
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    lo, hi, n = df.agg(F.min(bucket_col), F.max(bucket_col), F.count(F.lit(1))).first()
+    n = df.count()
     if n == 0:
         return df.withColumn(out, F.lit(None).cast("long"))
-    lo = lo if lo is not None else 0
-    hi = hi if hi is not None else 0
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    bucket = F.coalesce(F.floor((F.col(bucket_col) - F.lit(lo)) / F.lit(width)), F.lit(-1)).cast("long")
-    with_bucket = df.withColumn("_bucket", bucket).withColumn("_w", w)
+    with_bucket = _ordered_buckets(df, bucket_col, n, rows_per_bucket).withColumn("_w", w)
     within = (Window.partitionBy("_bucket")
               .orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -30,3 +30,14 @@ def test_latest_per_key_null_times_last_and_null_keys_grouped(spark):
     df = df.withColumn("t", F.col("t").cast("timestamp_ntz"))
     got = latest_per_key(df, ["k"], [F.col("t").desc_nulls_last(), F.col("row_id").desc()])
     assert sorted((r.k is None, r.row_id) for r in got.collect()) == [(False, 10), (False, 13), (True, 14)]
+
+
+def test_number_rows_with_skewed_ids_balances_buckets(spark):
+    # Made-up ids: a dense run plus a sparse tail up to 10**15.
+    ids = list(range(1, 3001)) + [10**12 + 7 * i for i in range(1, 1000)] + [10**15]
+    df = spark.createDataFrame([(i,) for i in ids], "row_id long")
+    got = number_rows(df.repartition(5), ["row_id"], rows_per_bucket=400)
+    assert {r.row_id: r.source_row_number for r in got.collect()} == {v: n for n, v in enumerate(sorted(ids), 1)}
+    from splitledger.operators.rows import _ordered_buckets
+    sizes = [r["count"] for r in _ordered_buckets(df, "row_id", len(ids), 400).groupBy("_bucket").count().collect()]
+    assert max(sizes) <= 2 * 400
