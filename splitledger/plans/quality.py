@@ -52,30 +52,38 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
 def quality_report(models: dict[str, DataFrame], checks=DECLARED_CHECKS) -> DataFrame:
     """One row per check: model, column_name, check_name, failures, passed.
 
-    Not-null checks of one model share a single scan; each uniqueness check
-    is one aggregation with map-side combining.
+    A column with a uniqueness check is grouped once (with map-side
+    combining); that one aggregation answers both its checks, since the NULL
+    group's size is the not-null failure count.  Columns with only a not-null
+    check of one model share a single scan.
     """
+    declared = {(m, c, k) for m, c, k in checks}
     parts = []
+    unique_cols = [(m, c) for m, c, k in checks if k == "unique"]
+    for model, column in unique_cols:
+        counts = models[model].groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+        summary = counts.agg(
+            F.count(F.when(F.col(column).isNotNull() & (F.col("_n") > 1), 1)).alias("_unique"),
+            F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("_n"))), F.lit(0)).alias("_nulls"))
+        wanted = [F.struct(F.lit("unique").alias("check_name"), F.col("_unique").alias("failures"))]
+        if (model, column, "not_null") in declared:
+            wanted.append(F.struct(F.lit("not_null").alias("check_name"), F.col("_nulls").alias("failures")))
+        parts.append(summary.select(F.lit(model).alias("model"), F.lit(column).alias("column_name"),
+                                    F.inline(F.array(*wanted))))
     by_model: dict[str, list[str]] = {}
     for model, column, check in checks:
-        if check == "not_null":
+        if check == "not_null" and (model, column) not in unique_cols:
             by_model.setdefault(model, []).append(column)
     for model, columns in by_model.items():
         counts = models[model].agg(*[F.sum(F.col(c).isNull().cast("long")).alias(f"_c{i}")
                                      for i, c in enumerate(columns)])
-        stacked = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"),
+        stacked = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit("not_null").alias("check_name"),
                                               F.coalesce(F.col(f"_c{i}"), F.lit(0)).alias("failures"))
                                      for i, c in enumerate(columns)]))
-        parts.append(counts.select(F.lit(model).alias("model"), stacked,
-                                   F.lit("not_null").alias("check_name")))
-    for model, column, check in checks:
-        if check == "unique":
-            failures = check_unique(models[model], column).agg(F.count(F.lit(1)).alias("failures"))
-            parts.append(failures.select(F.lit(model).alias("model"), F.lit(column).alias("column_name"),
-                                         "failures", F.lit("unique").alias("check_name")))
-    out = parts[0]
+        parts.append(counts.select(F.lit(model).alias("model"), stacked))
+    out = parts[0].select("model", "column_name", "check_name", "failures")
     for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(p.select("model", "column_name", "check_name", "failures"))
     return out.select("model", "column_name", "check_name", F.col("failures").cast("long").alias("failures"),
                       (F.col("failures") == 0).alias("passed"))
 

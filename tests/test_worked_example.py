@@ -32,6 +32,7 @@ def _sub(job, rate, salary, offer, start, anchor, terms, credits, submitted=None
 
 @pytest.fixture(scope="module")
 def example(spark):
+    # Made-up submissions and recruiters (Ann, Bo, Cy) for the test.
     rows = [
         _sub(100, "0.20", "90000", "2026-01-05", "2026-01-19", "Work Start Date", "Net 30",
              [(1, "Ann", dec("1.0"))]),
