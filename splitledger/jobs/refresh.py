@@ -15,9 +15,14 @@ from splitledger.sources.sinks import publish_table, read_table, warehouse_dir
 
 def dim_date(spark: SparkSession, source_dir: str, params: RunParams = DEFAULT_PARAMS,
              warehouse: str | None = None) -> DataFrame:
-    """Store the date dimension (full refresh) and read it back."""
+    """Store the date dimension (full refresh) and read it back.
+
+    Unless the parameters fix its range, the calendar spans the full years
+    of the submissions' offer and work-start dates.
+    """
     location = os.path.join(warehouse_dir(spark, warehouse), "dim_date")
-    path = publish_table(calendar.dim_date(spark, params.calendar_start, params.calendar_end), location)
+    bounds = Models(spark, source_dir, params).calendar_bounds
+    path = publish_table(calendar.dim_date(spark, *bounds), location)
     return spark.read.parquet(path)
 
 
@@ -40,7 +45,7 @@ def model_outputs(m: Models) -> dict[str, DataFrame]:
         "stage_form_payment": m.form_payment,
         "invoice_detail": m.invoice_detail,
         "commission": m.commission,
-        "dim_date": calendar.dim_date(m.spark, p.calendar_start, p.calendar_end),
+        "dim_date": calendar.dim_date(m.spark, *m.calendar_bounds),
         "commission_payout": m.commission,
     }
 

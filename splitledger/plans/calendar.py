@@ -93,10 +93,24 @@ def pay_cycles(df: DataFrame, date_col: str = "date_day") -> DataFrame:
             .withColumn("next_pay_date", next_pay_date(d)))
 
 
-def dim_date(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
+def data_calendar_bounds(raw_responses: DataFrame) -> tuple[dt.date | None, dt.date | None]:
+    """1 January of the earliest and 31 December of the latest year among the
+    submissions' offer and work-start dates (one small aggregate)."""
+    lo, hi = raw_responses.agg(
+        F.min(F.least("offer_signature_date", "work_start_date")),
+        F.max(F.greatest("offer_signature_date", "work_start_date"))).first()
+    if lo is None:
+        return None, None
+    return dt.date(lo.year, 1, 1), dt.date(hi.year, 12, 31)
+
+
+def dim_date(spark: SparkSession, start: dt.date | None, end: dt.date | None) -> DataFrame:
     """Calendar day with fiscal and semi-monthly pay-cycle columns.
 
     The fiscal columns are computed on the same rows rather than joined from
-    a second copy of the calendar: same result, no join.
+    a second copy of the calendar: same result, no join.  Without bounds the
+    calendar is empty.
     """
+    if start is None or end is None:
+        start, end = dt.date(2000, 1, 1), dt.date(1999, 12, 31)
     return pay_cycles(fiscal_periods(date_dimension(spark, start, end)))

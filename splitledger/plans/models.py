@@ -66,6 +66,17 @@ class Models:
     def commission(self) -> DataFrame:
         return commission_plan.commission(self.credit_rows)
 
+    @cached_property
+    def calendar_bounds(self):
+        """The date dimension's range: the given bounds, else the data's full years."""
+        from splitledger.plans.calendar import data_calendar_bounds
+
+        p = self.params
+        if p.calendar_start is not None and p.calendar_end is not None:
+            return p.calendar_start, p.calendar_end
+        lo, hi = data_calendar_bounds(self.src.form_response)
+        return p.calendar_start or lo, p.calendar_end or hi
+
     @cached_property
     def billable(self) -> DataFrame:
         return invoices.billable_invoices(self.form_response)

@@ -51,8 +51,7 @@ def full_refresh(models: Models, warehouse: str) -> DataFrame:
     detail = credit_rows.select(*invoices.INVOICE_DETAIL_COLUMNS)
     commission = build_commission(credit_rows)
     payout_path = publish_table(commission, os.path.join(warehouse, "commission_payout"))
-    p = models.params
-    dates_path = publish_table(dim_date(spark, p.calendar_start, p.calendar_end),
+    dates_path = publish_table(dim_date(spark, *models.calendar_bounds),
                                os.path.join(warehouse, "dim_date"))
     payout = spark.read.parquet(payout_path)
     dates = spark.read.parquet(dates_path)

@@ -1,7 +1,12 @@
--- Calendar days 2024-01-01..2026-12-31 with calendar attributes, retail fiscal
--- periods and semi-monthly pay cycles.
-WITH days AS (
-    SELECT CAST(ts AS DATE) AS d FROM generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2026-12-31', INTERVAL 1 DAY) t(ts)
+-- Calendar days over the full years of the submissions' offer and work-start
+-- dates, with calendar attributes, retail fiscal periods and semi-monthly pay cycles.
+WITH bounds AS (
+    SELECT make_date(year(min(least(offer_signature_date, work_start_date))), 1, 1) AS lo,
+           make_date(year(max(greatest(offer_signature_date, work_start_date))), 12, 31) AS hi
+    FROM form_response
+), days AS (
+    SELECT CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS d
+    FROM bounds WHERE lo IS NOT NULL
 ), fiscal AS (
     SELECT d, CAST(date_diff('day', (CASE WHEN d > (make_date(CAST(year(d) AS BIGINT), 1, 28) + CAST((6 - dayofweek(make_date(CAST(year(d) AS BIGINT), 1, 28)) + 7) % 7 AS INTEGER)) THEN (make_date(CAST(year(d) AS BIGINT), 1, 28) + CAST((6 - dayofweek(make_date(CAST(year(d) AS BIGINT), 1, 28)) + 7) % 7 AS INTEGER)) + 1 ELSE (make_date(CAST(year(d) - 1 AS BIGINT), 1, 28) + CAST((6 - dayofweek(make_date(CAST(year(d) - 1 AS BIGINT), 1, 28)) + 7) % 7 AS INTEGER)) + 1 END), d) // 7 + 1 AS INTEGER) AS wk FROM days
 ), fq AS (
