@@ -6,8 +6,10 @@ group-by and a join, the edge set never grows, and the number of rounds is
 O(log^2 n) however long a chain is.  When the rounds stop changing the edges,
 every node points at the smallest node of its component.
 
-Each round's edges are written to the shared folder, so
-lineage stays short and a lost executor recomputes one round, not all.
+Later rounds turn a component into a star around one hub.  The minimums of a
+round are written before they are joined, so both join sides come from plain
+shuffles and adaptive execution can split the hub's rows over several tasks.
+Written rounds also keep the lineage short when an executor is lost.
 """
 
 from __future__ import annotations
@@ -20,31 +22,29 @@ from splitledger.session import materialize
 MAX_ROUNDS = 200
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+def _normalize(edges: DataFrame) -> DataFrame:
+    """Undirected edges as (larger, smaller) pairs without loops or repeats."""
+    return (edges.where(F.col("u") != F.col("v"))
+            .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect each strictly larger neighbour of u to the minimum of u's closed neighbourhood."""
-    e = _both_ways(edges)
-    mins = e.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    return (e.join(mins, "u").where(F.col("v") > F.col("u"))
-            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    mins = materialize(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "components")
+    return both.where("v > u").join(mins, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Connect u and its smaller-or-equal neighbours to the minimum among them."""
-    e = _both_ways(edges).where(F.col("v") <= F.col("u"))
-    mins = e.groupBy("u").agg(F.min("v").alias("m"))
-    linked = e.join(mins, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    own = mins.select("u", F.col("m").alias("v"))
-    return linked.unionByName(own).where(F.col("u") != F.col("v")).distinct()
+    """Connect u and its smaller neighbours to the minimum among them."""
+    mins = materialize(edges.groupBy("u").agg(F.min("v").alias("m")), "components")
+    linked = edges.join(mins, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return linked.unionByName(mins.select("u", F.col("m").alias("v")))
 
 
-def _normalize(edges: DataFrame) -> DataFrame:
-    """Undirected edges as (larger, smaller) pairs without loops or repeats."""
-    return (edges.where(F.col("u") != F.col("v"))
-            .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")),
+                           F.bit_xor(F.xxhash64("v", "u", F.lit(1)))).first())
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -54,12 +54,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     of the same type.  Isolated nodes are their own component.
     """
     current = materialize(_normalize(edges), "components")
+    before = _fingerprint(current)
     for _ in range(MAX_ROUNDS):
-        nxt = materialize(_normalize(_small_star(_normalize(_large_star(current)))), "components")
-        changed = (nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count())
-        current = nxt
-        if changed == 0:
+        if before[0] == 0:
+            break
+        large = materialize(_normalize(_large_star(current)), "components")
+        current = materialize(_normalize(_small_star(large)), "components")
+        after = _fingerprint(current)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError("connected components did not converge")
     labels = current.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
