@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitledger.llm import piece_bpe, token_files
-from splitledger.session import run_dir
+from splitledger.llm.decontaminate import find_benchmark_passages
+from splitledger.llm.line_runs import drop_repeated_runs
+from splitledger.llm.shingle_join import similar_groups
+from splitledger.llm.site_quality import add_evidence, classify, fit_classifier, site_records
+from splitledger.session import materialize, run_dir
 
 END_OF_DOCUMENT = 2
 
@@ -22,16 +26,44 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document holds, with its span and edits."""
+    return find_benchmark_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles are at least 85 percent alike."""
+    return similar_groups(table(spark, folder, "documents"), percent=85, size=4)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without line runs that stand earlier in the corpus."""
+    return drop_repeated_runs(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def quality_model(docs: DataFrame, labels: DataFrame):
+    """The classifier of documents labelled good and not toxic."""
+    return fit_classifier(docs, labels, (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Log odds of every document being good, from its text and its site (source and language section)."""
+    docs = table(spark, folder, "documents").select("doc_id", "source", "lang", "text")
+    model = quality_model(docs, table(spark, folder, "labels"))
+    scored = materialize(add_evidence(docs, model).drop("text"), "text-scores")
+    return classify(scored, site_records(scored, "source", "lang"), "source", "lang")
+
+
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document and the text they decode to, as counts and SHA-256 digests."""
     return piece_digests(table(spark, folder, "documents").select("doc_id", "text"))
 
 
-def piece_digests(docs: DataFrame) -> DataFrame:
-    """Encode and decode whole texts; one digest row per document."""
+def piece_digests(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Encode and decode whole texts; one digest row per document, with ``keep`` of "ids" and "decoded"."""
     model = tokenizer_path("piece_bpe_32k.model")
     decoded = piece_bpe.decode_pieces(piece_bpe.encode_pieces(docs, model), model)
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+    return decoded.select("doc_id", *keep, F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
 

@@ -18,6 +18,8 @@ SEGMENT = 1 << 21  # bytes hashed at once; a longer word makes its segment longe
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
+LETTERS_ONLY = _WHITE.copy()  # separators when only letters and bytes above 0x7F make words
+LETTERS_ONLY[[c for c in range(128) if not chr(c).isalpha()]] = True
 _BASE = 0x9E3779B97F4A7C15
 _SYMBOL = np.random.default_rng(20240607).integers(1, 2**64, 256, dtype=np.uint64, endpoint=False)
 _SYMBOL[65:91] = _SYMBOL[97:123]
@@ -67,10 +69,11 @@ def buffer_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8), offsets[column.offset:column.offset + len(column) + 1].astype(np.int64)
 
 
-def _hash(data: np.ndarray, lo: int, hi: int, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _hash(data: np.ndarray, lo: int, hi: int, breaks: np.ndarray,
+          gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes, starts and ends of the words in data[lo:hi]; a word also ends at a break."""
     part = data[lo:hi]
-    dark = ~_WHITE[part]
+    dark = ~gaps[part]
     opens, closes = dark.copy(), dark.copy()
     opens[1:] &= ~dark[:-1]
     closes[:-1] &= ~dark[1:]
@@ -97,8 +100,11 @@ def _segments(data: np.ndarray, lo: int, hi: int) -> Iterator[tuple[int, int]]:
         yield lo, hi
 
 
-def words_of(column: pa.Array) -> Iterator[Words]:
-    """Words of a string column, for groups of short texts or one long text at a time."""
+def words_of(column: pa.Array, gaps: np.ndarray = _WHITE) -> Iterator[Words]:
+    """Words of a string column, for groups of short texts or one long text at a time.
+
+    ``gaps`` tells for every byte whether it separates words; white space always does.
+    """
     data, offsets = buffer_of(column)
     first, n = 0, len(offsets) - 1
     while first < n:
@@ -106,7 +112,7 @@ def words_of(column: pa.Array) -> Iterator[Words]:
         last = min(last, n)
         lo, hi = int(offsets[first]), int(offsets[last])
         breaks = offsets[first:last + 1]
-        parts = [_hash(data, a, b, breaks) for a, b in (_segments(data, lo, hi) if last == first + 1 else [(lo, hi)])
+        parts = [_hash(data, a, b, breaks, gaps) for a, b in (_segments(data, lo, hi) if last == first + 1 else [(lo, hi)])
                  if b > a]
         hashes, starts, ends = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (
             np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
