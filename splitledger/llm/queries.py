@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitledger.llm import piece_bpe, token_files
+from splitledger.llm.byte_model import score_documents
 from splitledger.llm.decontaminate import find_benchmark_passages
 from splitledger.llm.line_runs import drop_repeated_runs
+from splitledger.llm.main_text import extract_main_text
+from splitledger.llm.near_vectors import near_vector_groups
+from splitledger.llm.pseudonyms import replace_personal_data
 from splitledger.llm.shingle_join import similar_groups
 from splitledger.llm.site_quality import add_evidence, classify, fit_classifier, site_records
 from splitledger.session import materialize, run_dir
@@ -31,6 +35,22 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return find_benchmark_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with personal data replaced; the secret is PSEUDONYM_KEY, which only trials may leave unset."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, os.environ.get("PSEUDONYM_KEY", "trial"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95."""
+    return near_vector_groups(table(spark, folder, "embeddings"), least_cosine=0.95)
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles are at least 85 percent alike."""
     return similar_groups(table(spark, folder, "documents"), percent=85, size=4)
@@ -54,6 +74,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return classify(scored, site_records(scored, "source", "lang"), "source", "lang")
 
 
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document by a PPM model of six sevenths of them, beside a word-count baseline."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = score_documents(table(spark, folder, "documents"), ~held_out)
+    return scored.withColumn("held_out", ~F.col("trained")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document and the text they decode to, as counts and SHA-256 digests."""
     return piece_digests(table(spark, folder, "documents").select("doc_id", "text"))
