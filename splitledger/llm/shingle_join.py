@@ -110,8 +110,8 @@ def _deal(docs: DataFrame, size: int, buckets: int) -> DataFrame:
     return docs.mapInArrow(run, "bucket int, names binary, counts binary, tails binary")
 
 
-def _shared_in_bucket(table: pa.Table) -> pa.Table:
-    """How many shingles of this bucket each set has in common with some other set."""
+def _shared_in_bucket(table: pa.Table, parts: int) -> pa.Table:
+    """How many shingles of this bucket each set has in common with some other set, packed by part of the names."""
     joined = {c: np.frombuffer(b"".join(table.column(c).to_pylist()), t)
               for c, t in (("names", np.int64), ("counts", np.uint32), ("tails", np.uint8))}
     names = np.repeat(joined["names"], joined["counts"])
@@ -132,7 +132,20 @@ def _shared_in_bucket(table: pa.Table) -> pa.Table:
     starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]])) if len(names) else np.zeros(0, np.int64)
     sizes = np.diff(np.append(starts, len(names)))
     held, count = np.unique(names[np.repeat(sizes > 1, sizes)], return_counts=True)
-    return pa.table({"name": held, "shared": count.astype(np.int64)})
+    order = np.argsort(held % parts, kind="stable")
+    held, count = held[order], count[order].astype(np.uint32)
+    edges = np.searchsorted(held % parts, np.arange(parts + 1))
+    full = np.flatnonzero(np.diff(edges))
+    packed = {c: [x[edges[i]:edges[i + 1]].tobytes() for i in full.tolist()] for c, x in (("names", held), ("counts", count))}
+    return pa.table({"part": full} | {c: pa.array(x, pa.binary()) for c, x in packed.items()})
+
+
+def _sum_part(table: pa.Table) -> pa.Table:
+    """Add up what the buckets say about the sets of one part."""
+    names = np.frombuffer(b"".join(table.column("names").to_pylist()), np.int64)
+    counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32)
+    held, which = np.unique(names, return_inverse=True)
+    return pa.table({"name": held, "shared": np.bincount(which, counts, len(held)).astype(np.int64)})
 
 
 def _alive_sets(docs: DataFrame, alive: DataFrame, size: int) -> DataFrame:
@@ -257,8 +270,9 @@ def similar_groups(df: DataFrame, percent: int, size: int, key: str = "doc_id",
     classes = materialize(known.groupBy("name", "check", "n").agg(F.min("doc").alias("head")), "set-classes")
     total = classes.agg(F.sum("n")).first()[0] or 0
     buckets = 1 + total // BUCKET_SHINGLES
-    shared = (_deal(docs, size, buckets).groupBy("bucket").applyInArrow(_shared_in_bucket, "name long, shared long")
-              .groupBy("name").agg(F.sum("shared").alias("shared")))
+    shared = (_deal(docs, size, buckets)
+              .groupBy("bucket").applyInArrow(lambda t: _shared_in_bucket(t, buckets), "part long, names binary, counts binary")
+              .groupBy("part").applyInArrow(_sum_part, "name long, shared long"))
     alive = materialize(classes.join(shared, "name").where(F.col("shared") * 100 >= F.col("n") * percent)
                         .select(F.col("head").alias("doc")).distinct(), "candidates")
     sets = materialize(_alive_sets(docs, alive, size), "candidate-sets")
