@@ -11,6 +11,8 @@ block begins in the packed bytes, so one block can be read without the others.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,7 +26,7 @@ from tokenizers import Tokenizer
 BLOCK = 256
 PERCENTILE = 0.9
 CHUNK_IDS = 1 << 18  # a chunk ends after the document that reaches this many ids
-MAX_KEPT = 400_000  # encoded words that a task remembers before it starts afresh
+MAX_KEPT = 1_000_000  # encoded words that a task remembers before it starts afresh
 
 CHUNK_SCHEMA = ("shard int, chunk int, shard_start long, n_ids long, doc_ids array<long>, lengths array<long>, "
                 "minimums binary, widths binary, block_starts binary, packed binary, exception_at binary, exception_bits binary")
@@ -77,29 +79,33 @@ def unpack(chunk: dict, n_ids: int) -> np.ndarray:
     return (rest + low[:, None]).reshape(-1)[:n_ids]
 
 
-class WordEncoder(dict):
-    """Maps a word, as the tokenizer splits texts, to its ids packed as 32-bit integers."""
+class WordEncoder:
+    """Encodes texts word by word, as the tokenizer splits them, and each distinct word once."""
 
     SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+    # The same split for texts of Latin letters, where Python's own character classes agree with it.
+    LATIN_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+    NOT_LATIN = re.compile("[^\t-\r -~\u00a1-\u00a9\u00ab-\u00b1\u00bf-\u024f]")
 
     def __init__(self, tokenizer_json: str):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        """Ids of a whole text; a text that names an added token goes to the tokenizer uncut."""
+        """Ids of a whole text as packed 32-bit integers; a text that names an added token goes to the tokenizer uncut."""
         if any(t in text for t in self.added):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
-        words = self.SPLIT.findall(text)
-        new = [w for w in set(words) if w not in self]
-        if len(self) + len(new) > MAX_KEPT:
-            self.clear()
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        words = (self.SPLIT if self.NOT_LATIN.search(text) else self.LATIN_SPLIT).findall(text)
+        new = [w for w in set(words) if w not in self.known]
+        if len(self.known) + len(new) > MAX_KEPT:
+            self.known.clear()
             new = list(set(words))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, np.uint32).tobytes()
-        return b"".join(map(self.__getitem__, words))
+        if new:
+            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+                self.known[word] = array("I", found.ids).tobytes()
+        return b"".join(map(self.known.__getitem__, words))
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], key: str, text: str, encode: Callable[[str], bytes],
