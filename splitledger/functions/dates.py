@@ -49,17 +49,18 @@ def fiscal_columns(d: Column) -> dict[str, Column]:
 
     week = days since the fiscal year start div 7 + 1; quarter = min((week - 1)
     div 13, 3) + 1; weeks 1-4, 5-9 and 10+ of a quarter are its periods 1-3
-    (a 53rd week joins period 12).
+    (a 53rd week joins period 12).  A NULL day has NULL in every column.
     """
     week = (F.datediff(d, fiscal_year_start(d)) / 7).cast("int") + 1
     quarter = F.least((week - 1) / 13, F.lit(3)).cast("int") + 1
     week_of_quarter = week - (quarter - 1) * 13
     period_of_quarter = F.when(week_of_quarter <= 4, 1).when(week_of_quarter <= 9, 2).otherwise(3)
     first_week_of_period = F.when(period_of_quarter == 1, 1).when(period_of_quarter == 2, 5).otherwise(10)
-    return {
-        "fiscal_week_of_year": week.cast("int"),
-        "fiscal_week_of_period": (week_of_quarter - first_week_of_period + 1).cast("int"),
-        "fiscal_period_number": ((quarter - 1) * 3 + period_of_quarter).cast("int"),
-        "fiscal_quarter_number": quarter.cast("int"),
-        "fiscal_period_of_quarter": period_of_quarter.cast("int"),
+    columns = {
+        "fiscal_week_of_year": week,
+        "fiscal_week_of_period": week_of_quarter - first_week_of_period + 1,
+        "fiscal_period_number": (quarter - 1) * 3 + period_of_quarter,
+        "fiscal_quarter_number": quarter,
+        "fiscal_period_of_quarter": period_of_quarter,
     }
+    return {name: F.when(d.isNotNull(), value.cast("int")) for name, value in columns.items()}

@@ -244,6 +244,18 @@ def draw_netting(spark: SparkSession, source_dir: str, params: RunParams = DEFAU
     return payroll.draw_netting(pays, m.config_draw)
 
 
+def secondary_commission(spark: SparkSession, source_dir: str, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
+    """Secondary recruiters' share of each commission row, per relationship row."""
+    m = _m(spark, source_dir, params)
+    return payroll.secondary_commission(m.commission, m.config_relationship)
+
+
+def secondary_recruiter_commission(spark: SparkSession, source_dir: str, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
+    """Secondary recruiters' earnings per invoice, by the relationship in force."""
+    m = _m(spark, source_dir, params)
+    return payroll.secondary_recruiter_commission(m.commission, m.config_relationship)
+
+
 def effective_config_intervals(spark: SparkSession, source_dir: str, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
     """Validity intervals of relationship rows."""
     return payroll.effective_config_intervals(_m(spark, source_dir, params).config_relationship).drop(

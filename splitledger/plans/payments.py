@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitledger.functions import round_money
-from splitledger.plans.reports import client_key
+from splitledger.functions.text import strip_unicode
 
 
 def distinct_payments(raw_payments: DataFrame) -> DataFrame:
@@ -64,9 +64,13 @@ def open_receivables(matched: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def client_days_to_pay(matched: DataFrame) -> DataFrame:
-    """Per client: paid invoices, mean and worst days to first payment, late rate."""
+    """Per client: paid invoices, mean and worst days to first payment, late rate.
+
+    Spellings that differ in case or surrounding white space are one client;
+    a blank name and a missing one are different groups.
+    """
     paid = matched.where(F.col("days_to_first_payment").isNotNull())
-    return paid.groupBy(client_key(F.col("client_name")).alias("client_key")).agg(
+    return paid.groupBy(F.lower(strip_unicode(F.col("client_name"))).alias("client_key")).agg(
         F.count(F.lit(1)).alias("paid_invoices"),
         F.avg(F.col("days_to_first_payment").cast("double")).alias("mean_days"),
         F.max("days_to_first_payment").cast("int").alias("max_days"),

@@ -258,48 +258,83 @@ def draw_netting(payments: DataFrame, config_draw: DataFrame) -> DataFrame:
       rows without a run or amount are left out.
     * Every semi-monthly pay date of a draw rule's period ``[draw_start_date,
       draw_end_date]`` is a cycle of that rule's recruiter (exact name).
-    * A cycle's draw is ``draw_amount`` while the rule's cumulative draws stay
-      within ``draw_max`` (NULL cap: unlimited); the last draw is cut to the cap.
-    * ``balance_owed`` of the rule (NULL as 0) is the opening balance.  Each
-      cycle the balance grows by the draw and is repaid from earned commission:
-      ``repaid = min(balance + draw, earned)``, ``net_pay = earned - repaid``.
-    * The balance carries from cycle to cycle in pay-date order; it is a
-      running sum, ``balance_t = max over s <= t of (sum of draws - earned)``
-      clipped at zero, computed with window functions over the recruiter's
-      cycles (one row per pay date, so groups stay small).
+    * ``balance_owed`` of the rule (NULL as 0) is the opening balance.  A cycle
+      advances ``draw_amount``, but never lifts the balance above ``draw_max``
+      (NULL: no limit), so draws resume once earlier ones are repaid.
+    * Earned commission repays first: ``repaid = min(balance + draw, earned)``
+      and ``net_pay = earned - repaid``.
+
+    The cycles of one rule, 24 a year, are folded in pay-date order.
     """
+    money = "decimal(38,2)"
+    zero = F.lit(0).cast(money)
     earned = (payments.where(F.col("date_paid").isNotNull() & F.col("commission_amount").isNotNull())
               .groupBy("recruiter_name", F.col("date_paid").alias("pay_date"))
               .agg(F.sum("commission_amount").alias("earned")))
     rules = config_draw.where(F.col("draw_start_date").isNotNull() & F.col("draw_end_date").isNotNull()
                               & (F.col("draw_start_date") <= F.col("draw_end_date")))
     days = rules.select(
-        "config_draw_pk", F.col("employee_name").alias("recruiter_name"), "draw_amount", "draw_max",
-        F.coalesce("balance_owed", F.lit(0)).alias("opening_balance"),
-        F.explode(F.sequence("draw_start_date", "draw_end_date")).alias("_day"))
-    cycles = days.select("*", pay_date(F.col("_day")).alias("pay_date")).where(
-        F.col("_day") == F.col("pay_date")).drop("_day")
-    w = Window.partitionBy("config_draw_pk").orderBy("pay_date")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    capped = cycles.withColumn("_cum", F.sum(F.coalesce("draw_amount", F.lit(0))).over(upto)).withColumn(
-        "draw", F.when(F.col("draw_max").isNull(), F.coalesce("draw_amount", F.lit(0)))
-        .otherwise(F.greatest(F.lit(0), F.least(F.coalesce("draw_amount", F.lit(0)),
-                                                F.col("draw_max") - F.col("_cum")
-                                                + F.coalesce("draw_amount", F.lit(0))))))
-    per_cycle = capped.join(earned, ["recruiter_name", "pay_date"], "left").withColumn(
-        "earned", F.coalesce("earned", F.lit(0)))
-    # Balance with a floor at zero: b_t = max(b_{t-1} + d_t - e_t, 0) equals
-    # S_t - min(0, min over s <= t of S_s) with S_t = opening + sum(d - e).
-    delta = F.col("draw") - F.col("earned")
-    s = F.col("opening_balance") + F.sum(delta).over(upto)
-    with_s = per_cycle.withColumn("_s", s)
-    floor = F.least(F.lit(0), F.min("_s").over(upto))
-    with_bal = with_s.withColumn("balance_after", (F.col("_s") - floor).cast("decimal(38,2)"))
-    prev = F.coalesce(F.lag("balance_after").over(w), F.col("opening_balance"))
-    return with_bal.select(
-        "config_draw_pk", "recruiter_name", "pay_date", F.col("draw").cast("decimal(38,2)").alias("draw"),
-        F.col("earned").cast("decimal(38,2)").alias("earned"),
-        prev.cast("decimal(38,2)").alias("balance_before"),
-        F.least(prev + F.col("draw"), F.col("earned")).cast("decimal(38,2)").alias("repaid"),
-        (F.col("earned") - F.least(prev + F.col("draw"), F.col("earned"))).cast("decimal(38,2)").alias("net_pay"),
-        "balance_after")
+        "config_draw_pk", F.col("employee_name").alias("recruiter_name"),
+        F.coalesce(F.col("draw_amount").cast(money), zero).alias("amount"), F.col("draw_max").cast(money).alias("cap"),
+        F.coalesce(F.col("balance_owed").cast(money), zero).alias("opening"),
+        F.explode(F.sequence("draw_start_date", "draw_end_date")).alias("pay_date"))
+    cycles = days.where(F.col("pay_date") == pay_date(F.col("pay_date")))
+    listed = (cycles.join(earned, ["recruiter_name", "pay_date"], "left")
+              .groupBy("config_draw_pk", "recruiter_name", "amount", "cap", "opening")
+              .agg(F.sort_array(F.collect_list(F.struct(
+                  "pay_date", F.coalesce(F.col("earned").cast(money), zero).alias("earned")))).alias("cycles")))
+    fields = ("pay_date", "draw", "earned", "balance_before", "repaid", "net_pay", "balance_after")
+    empty = F.array().cast(f"array<struct<pay_date:date,{','.join(f'{f}:{money}' for f in fields[1:])}>>")
+
+    def step(state, cycle):
+        before, got = state["balance"], cycle["earned"]
+        room = F.when(F.col("cap").isNull(), F.col("amount")).otherwise(F.greatest(F.col("cap") - before, zero))
+        draw = F.greatest(F.least(F.col("amount"), room), zero).cast(money)
+        repaid = F.greatest(F.least(before + draw, got), zero).cast(money)
+        after = (before + draw - repaid).cast(money)
+        values = (cycle["pay_date"], draw, got, before, repaid, (got - repaid).cast(money), after)
+        row = F.struct(*[v.alias(f) for v, f in zip(values, fields, strict=True)])
+        return F.struct(after.alias("balance"), F.concat(state["rows"], F.array(row)).alias("rows"))
+
+    folded = F.aggregate("cycles", F.struct(F.col("opening").alias("balance"), empty.alias("rows")), step)["rows"]
+    return (listed.select("config_draw_pk", "recruiter_name", F.explode(folded).alias("row"))
+            .select("config_draw_pk", "recruiter_name", *[F.col(f"row.{f}").alias(f) for f in fields]))
+
+
+def _secondary_rates(relationships: DataFrame) -> DataFrame:
+    return broadcast_if_small(relationships.select(
+        "config_commission_relationship_pk", "primary_recruiter_name", "secondary_recruiter_name",
+        "secondary_recruiter_email", "commission_rate", "effective_from", F.col("source_row_number").alias("_srn")))
+
+
+def secondary_commission(commission: DataFrame, relationships: DataFrame) -> DataFrame:
+    """What secondary recruiters earn from each primary recruiter's credit, once per relationship row with a rate."""
+    rates = _secondary_rates(relationships.where(
+        F.col("secondary_recruiter_name").isNotNull() & F.col("commission_rate").isNotNull()))
+    joined = commission.join(rates, F.col("recruiter_name") == F.col("primary_recruiter_name"))
+    return joined.select(
+        "commission_pk", "config_commission_relationship_pk", "primary_recruiter_name", "secondary_recruiter_name",
+        "secondary_recruiter_email", "commission_rate",
+        round_money(F.col("invoice_split_commissions_amount") * F.col("commission_rate")).cast("decimal(38,2)").alias("secondary_amount"))
+
+
+def secondary_recruiter_commission(commission: DataFrame, relationships: DataFrame) -> DataFrame:
+    """What secondary recruiters earn per invoice, by the relationship in force on the invoice date.
+
+    The newest relationship that starts on or before the invoice date counts
+    (the later row among equals), even if it names no secondary recruiter.
+    """
+    rows = commission.select("commission_pk", "form_response_pk", "job_order_number", "inv_date", "recruiter_name",
+                             "invoice_split_commissions_amount")
+    joined = rows.join(_secondary_rates(relationships), (F.col("recruiter_name") == F.col("primary_recruiter_name"))
+                       & (F.col("effective_from") <= F.col("inv_date")))
+    newest = Window.partitionBy("commission_pk").orderBy(F.desc("effective_from"), F.desc("_srn"))
+    ruling = joined.withColumn("_place", F.row_number().over(newest)).where(
+        "_place = 1 AND secondary_recruiter_name IS NOT NULL AND commission_rate IS NOT NULL")
+    amount = F.col("invoice_split_commissions_amount")
+    return ruling.groupBy("form_response_pk", "secondary_recruiter_name").agg(
+        F.first("job_order_number").alias("job_order_number"), F.first("inv_date").alias("inv_date"),
+        F.count(F.lit(1)).alias("primary_recruiters"), F.sum(amount).cast("decimal(38,2)").alias("primary_amount"),
+        F.sum(round_money(amount * F.col("commission_rate"))).cast("decimal(38,2)").alias("secondary_amount"),
+    ).select("form_response_pk", "job_order_number", "inv_date", "secondary_recruiter_name", "primary_recruiters",
+             "primary_amount", "secondary_amount")

@@ -12,7 +12,7 @@ WITH pays AS (
     FROM stage_form_response s LEFT JOIN pays p ON s.job_order_number = p.job_order_number
     WHERE s.invoice_amount IS NOT NULL
 )
-SELECT nullif(lower(regexp_replace(client_name, '^[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')), '') AS client_key, count(*) AS paid_invoices,
+SELECT lower(regexp_replace(client_name, '^[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) AS client_key, count(*) AS paid_invoices,
        avg(CAST(date_diff('day', inv_date, first_payment_date) AS DOUBLE)) AS mean_days,
        CAST(max(date_diff('day', inv_date, first_payment_date)) AS INTEGER) AS max_days,
        avg(CASE WHEN first_payment_date > inv_due_date THEN 1.0 WHEN first_payment_date <= inv_due_date THEN 0.0 END)

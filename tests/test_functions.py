@@ -115,3 +115,9 @@ def test_utc_day_helpers_ignore_session_zone(spark):
         assert got == [dt.date(2026, 3, 8), dt.date(2026, 3, 9)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_fiscal_columns_of_a_missing_day_are_null(spark):
+    df = spark.sql("SELECT CAST(NULL AS date) AS d")
+    row = df.select(*[c.alias(n) for n, c in fiscal_columns(F.col("d")).items()]).first()
+    assert list(row) == [None] * 5
