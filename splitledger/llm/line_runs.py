@@ -23,6 +23,7 @@ from splitledger.llm.words import mix
 from splitledger.session import materialize
 
 MIN_WORDS = 50
+BROADCAST_LINES = 2_000_000  # most deleted lines that are sent to every task, some 30 MB
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -105,7 +106,10 @@ def drop_repeated_runs(df: DataFrame, key: str = "doc_id", text: str = "text", m
     copies = runs.join(firsts, "run").where(~same | (F.col("start") >= F.col("first.end")))
     lines = F.array_distinct(F.flatten(F.transform(F.collect_set(F.struct("start", "end")),
                                                    lambda r: F.sequence(r["start"], r["end"] - 1))))
-    marks = copies.groupBy(F.col("doc").alias("_doc"), F.col("body").alias("_body")).agg(lines.alias("_lines"))
+    marks = materialize(copies.groupBy(F.col("doc").alias("_doc"), F.col("body").alias("_body")).agg(lines.alias("_lines")), "later-copies")
+    marked = marks.agg(F.count(F.lit(1)) + F.coalesce(F.sum(F.size("_lines")), F.lit(0))).first()[0]
+    if marked <= BROADCAST_LINES:  # then the texts needn't be shuffled
+        marks = F.broadcast(marks)
     own = df.drop(removed)
     joined = own.join(marks, own[key].cast("long").eqNullSafe(marks["_doc"]) & (F.xxhash64(own[text]) == marks["_body"]), "left")
     split = F.split(F.col(text), "\n", -1)
