@@ -10,15 +10,15 @@ from splitledger.params import DEFAULT_PARAMS, RunParams
 from splitledger.plans import calendar, quality, refresh
 from splitledger.plans.models import Models
 from splitledger.session import materialize
-from splitledger.sources.sinks import publish_table, read_table, warehouse_dir
+from splitledger.sources.sinks import publish_partitions, publish_table, read_table, warehouse_dir
 
 
-def dim_date(spark: SparkSession, source_dir: str, params: RunParams = DEFAULT_PARAMS,
+def dim_date(spark: SparkSession, source_dir: str, params: RunParams = RunParams(calendar_start=None, calendar_end=None),
              warehouse: str | None = None) -> DataFrame:
     """Store the date dimension (full refresh) and read it back.
 
-    Unless the parameters fix its range, the calendar spans the full years
-    of the submissions' offer and work-start dates.
+    By default it spans the full years of the submissions' offer and
+    work-start dates; pass parameters to fix its range.
     """
     location = os.path.join(warehouse_dir(spark, warehouse), "dim_date")
     bounds = Models(spark, source_dir, params).calendar_bounds
@@ -80,8 +80,11 @@ def resume_full_refresh(spark: SparkSession, source_dir: str, params: RunParams
 
 def payout_history_by_year(spark: SparkSession, source_dir: str, params: RunParams = DEFAULT_PARAMS,
                            warehouse: str | None = None, years: list[int] | None = None) -> DataFrame:
-    """Payout mart for every reporting year, stored partitioned by ``report_year``."""
-    m = Models(spark, source_dir, params)
-    years = years if years is not None else refresh.reporting_years(m.src.form_response)
+    """Payout mart of every reporting year, stored partitioned by ``report_year``.
+
+    With ``years``, only those are built and replaced (one left without rows
+    disappears); otherwise the whole history is.
+    """
+    history = refresh.commission_history(Models(spark, source_dir, params), years)
     location = os.path.join(warehouse_dir(spark, warehouse), "payout_history")
-    return refresh.store_history(refresh.commission_history(m, years), location)
+    return publish_partitions(history, location, "report_year", years)

@@ -14,7 +14,7 @@ class RunParams:
     * ``cutoff`` - activity submissions at or before this time are dropped.
     * ``calendar_start`` / ``calendar_end`` - inclusive range of the date dimension;
       ``None`` spans the whole calendar years of the submissions' offer and
-      work-start dates, so the calendar covers every invoice and pay date.
+      work-start dates.
     * ``seed`` - seed of reproducible samples.
 
     The defaults report the 2026 year of the bundled exports; pass
@@ -23,8 +23,8 @@ class RunParams:
 
     as_of: dt.date = dt.date(2026, 6, 30)
     cutoff: dt.datetime = dt.datetime(2026, 1, 1)
-    calendar_start: dt.date | None = None
-    calendar_end: dt.date | None = None
+    calendar_start: dt.date | None = dt.date(2024, 1, 1)
+    calendar_end: dt.date | None = dt.date(2026, 12, 31)
     seed: int = 20260630
 
 

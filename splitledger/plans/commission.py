@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +19,14 @@ COMMISSION_COLUMNS = [
 ]
 
 
-def rollup_credits(credits: DataFrame) -> DataFrame:
+def rollup_credits(credits: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per (invoice, exact recruiter name): whole invoice as sales, summed
     share (unrounded) and summed credit rounded to cents, notes in role order.
 
     The invoice fields depend on the invoice key alone, so grouping by
     (invoice, name) equals grouping by all of them, with a narrower shuffle
-    key.  Credits are summed first and then rounded.
+    key.  Credits are summed first and then rounded.  ``keep`` names further
+    columns of the invoice.
     """
     return credits.groupBy("form_response_pk", "recruiter_name").agg(
         F.any_value("inv_date").alias("inv_date"),
@@ -35,28 +38,30 @@ def rollup_credits(credits: DataFrame) -> DataFrame:
         F.sum("credit_percentage").cast("decimal(19,6)").alias("invoice_split_commissions_percent"),
         round_money(F.sum("credit_amount")).cast("decimal(38,2)").alias("invoice_split_commissions_amount"),
         collect_notes("split_description", "role_ordinal").alias("notes"),
+        *[F.any_value(c).alias(c) for c in keep],
     )
 
 
-def commission(credits: DataFrame, reset_yearly: bool = False) -> DataFrame:
+def commission(credits: DataFrame, reset_yearly: bool = False, runs: Sequence[str] = ()) -> DataFrame:
     """Commission rows from invoice-detail rows that still carry ``role_ordinal``.
 
     Running totals never reset by default ("year to date" over the whole
     input); ``reset_yearly=True`` restarts them each calendar year of the
-    invoice date.
+    invoice date.  ``runs`` names invoice columns that tell separate reporting
+    runs apart: they lead the result, and each run has totals of its own.
     """
     # The running totals read the rolled rows twice (daily sums, then the
     # join back), so they are written once instead of recomputed.
-    rolled = materialize(rollup_credits(credits))
+    rolled = materialize(rollup_credits(credits, runs))
     if reset_yearly:
         rolled = rolled.withColumn("_year", F.year("inv_date"))
     totals = running_totals(
         rolled, "recruiter_name", "inv_date",
         {"total_sales_ytd": "commissionable_sales",
          "total_commission_ytd": "invoice_split_commissions_amount"},
-        reset=["_year"] if reset_yearly else [])
+        reset=[*runs, *(["_year"] if reset_yearly else [])])
     return (totals
             .withColumn("commission_pk", surrogate_key("form_response_pk", "recruiter_name"))
             .withColumn("total_sales_ytd", F.col("total_sales_ytd").cast("decimal(38,2)"))
             .withColumn("total_commission_ytd", F.col("total_commission_ytd").cast("decimal(38,2)"))
-            .select(*COMMISSION_COLUMNS))
+            .select(*runs, *COMMISSION_COLUMNS))

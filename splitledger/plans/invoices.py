@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,14 +39,15 @@ def unpivot_credit_roles(responses: DataFrame) -> DataFrame:
         "credit_role", "recruiter_name", "credit_percentage")
 
 
-def active_credit_candidates(responses: DataFrame) -> DataFrame:
-    """Active (named, positive-share) role credits of billable invoices, with invoice fields."""
-    return active_splits(unpivot_credits(billable_invoices(responses), INVOICE_FIELDS))
+def active_credit_candidates(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Active (named, positive-share) role credits of billable invoices, with invoice fields and ``keep``."""
+    return active_splits(unpivot_credits(billable_invoices(responses), [*INVOICE_FIELDS, *keep]))
 
 
-def credit_rows(responses: DataFrame, relationships: DataFrame, dedupe: bool = False) -> DataFrame:
-    """Invoice detail plus ``role_ordinal`` (kept for ordering the notes)."""
-    joined = lookup_email(active_credit_candidates(responses), relationships, dedupe=dedupe)
+def credit_rows(responses: DataFrame, relationships: DataFrame, dedupe: bool = False,
+                keep: Sequence[str] = ()) -> DataFrame:
+    """Invoice detail plus ``role_ordinal`` (kept for ordering the notes) and the ``keep`` columns of the invoice."""
+    joined = lookup_email(active_credit_candidates(responses, keep), relationships, dedupe=dedupe)
     return (
         validate_splits(joined)
         .transform(credit_amount)

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitledger.operators.rows import latest_per_key
-from splitledger.params import RunParams
+from splitledger.operators.rows import number_rows
 from splitledger.plans import invoices
 from splitledger.plans.calendar import dim_date
 from splitledger.plans.commission import COMMISSION_COLUMNS, rollup_credits
 from splitledger.plans.commission import commission as build_commission
 from splitledger.plans.models import Models
 from splitledger.plans.quality import quality_report
-from splitledger.plans.staging import newest_submission_order
+from splitledger.plans.staging import stage_form_response
 from splitledger.operators.rollup import running_totals
 from splitledger.functions import surrogate_key
 from splitledger.session import materialize
@@ -66,44 +66,18 @@ def full_refresh(models: Models, warehouse: str) -> DataFrame:
     return out
 
 
-def reporting_years(raw: DataFrame) -> list[int]:
-    """Years from the earliest to the latest offer signature year in the raw log."""
-    lo, hi = raw.agg(F.min(F.year("offer_signature_date")), F.max(F.year("offer_signature_date"))).first()
-    return [] if lo is None else list(range(lo, hi + 1))
+def commission_history(models: Models, years: Sequence[int] | None = None) -> DataFrame:
+    """Commission as each yearly run would give it, for ``years`` or every year.
 
-
-def commission_history(models: Models, years: list[int]) -> DataFrame:
-    """Commission as each yearly run would give it, for all ``years``.
-
-    Deduplication and row numbers do not depend on the year, so they are
-    computed once and written to the shared folder; each year then only
-    filters the deduplicated rows by its offer year and builds its credits
-    and running totals from them.  Every kept submission belongs to exactly
-    one year, so the yearly branches read disjoint rows.
+    Deduplication and row numbers do not depend on the year, and every kept
+    submission belongs to the one year of its offer.  So all years are built in
+    one pass that carries ``report_year`` and keeps running totals by it.
     """
-    from splitledger.operators.rows import number_rows
-    from splitledger.plans.staging import stage_form_response
-
-    parts = []
-    raw = models.src.form_response
-    numbers = materialize(number_rows(raw.select("row_id"), ["row_id"]), "row_numbers")
-    latest = materialize(latest_per_key(raw, ["job_order_number"], newest_submission_order()), "latest")
-    for year in years:
-        staged = stage_form_response(latest, dt.date(year, 12, 31), numbers=numbers, deduplicated=True)
-        credits = invoices.credit_rows(staged, models.config_relationship)
-        parts.append(build_commission(credits).select(F.lit(year).cast("int").alias("report_year"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def store_history(history: DataFrame, location: str) -> DataFrame:
-    """Write the history partitioned by ``report_year``; a rerun replaces only its years."""
-    (history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("report_year").parquet(location))
-    stored = history.sparkSession.read.parquet(location)
-    return stored.select("report_year", *COMMISSION_COLUMNS)
+    staged = stage_form_response(models.src.form_response, None).withColumn("report_year", F.year("offer_signature_date"))
+    if years is not None:
+        staged = staged.where(F.col("report_year").isin(*years))
+    credits = invoices.credit_rows(staged, models.config_relationship, keep=["report_year"])
+    return build_commission(credits, runs=["report_year"])
 
 
 def merge_payout(spark: SparkSession, stored: DataFrame, earlier_raw: DataFrame, later_raw: DataFrame,
@@ -116,9 +90,6 @@ def merge_payout(spark: SparkSession, stored: DataFrame, earlier_raw: DataFrame,
     as it is.  Row numbers continue after the earlier batch in row_id order.
     With ``numbered_input`` both inputs already carry ``source_row_number``.
     """
-    from splitledger.operators.rows import number_rows
-    from splitledger.plans.staging import stage_form_response
-
     raw_cols = [c for c in later_raw.columns if c != "source_row_number"]
     if numbered_input:
         earlier_numbers = earlier_raw.select("row_id", "source_row_number")
@@ -192,9 +163,3 @@ def load_csv_export(spark: SparkSession, path: str, schema, quarantine_location:
                                  F.lit("field does not parse under its declared type").alias("reason")),
                       quarantine_location)
     return df.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
-
-
-def params_for_year(params: RunParams, year: int) -> RunParams:
-    return RunParams(as_of=dt.date(year, 12, 31), cutoff=params.cutoff,
-                     calendar_start=params.calendar_start, calendar_end=params.calendar_end,
-                     seed=params.seed)

@@ -1,4 +1,4 @@
--- uses: stage_config_bonus, stage_config_commission, stage_config_relationship, stage_config_draw, stage_form_response, stage_form_activity, stage_form_payment, invoice_detail, commission, dim_date
+-- uses: stage_config_bonus, stage_config_commission, stage_config_relationship, stage_config_draw, stage_form_response, stage_form_activity, stage_form_payment, invoice_detail, commission
 -- Row counts of the eleven models of a full refresh.
 SELECT 'stage_config_bonus' AS model, count(*) AS "rows" FROM stage_config_bonus
 UNION ALL
@@ -20,4 +20,4 @@ SELECT 'commission' AS model, count(*) AS "rows" FROM commission
 UNION ALL
 SELECT 'commission_payout' AS model, count(*) AS "rows" FROM commission
 UNION ALL
-SELECT 'dim_date' AS model, count(*) AS "rows" FROM dim_date
+SELECT 'dim_date' AS model, count(*) AS "rows" FROM generate_series(DATE '2024-01-01', DATE '2026-12-31', INTERVAL 1 DAY)

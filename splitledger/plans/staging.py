@@ -50,8 +50,7 @@ def newest_submission_order():
     return [F.col("timestamp").desc_nulls_last(), F.col("row_id").desc()]
 
 
-def stage_form_response(raw: DataFrame, as_of: dt.date, numbers: DataFrame | None = None,
-                        deduplicated: bool = False) -> DataFrame:
+def stage_form_response(raw: DataFrame, as_of: dt.date | None, numbers: DataFrame | None = None) -> DataFrame:
     """Latest submission per job order, offer signed in ``as_of``'s year; 33 columns.
 
     Deduplication runs on all rows first, then the year filter: a newer
@@ -63,15 +62,16 @@ def stage_form_response(raw: DataFrame, as_of: dt.date, numbers: DataFrame | Non
     are then joined to the surviving ids (a broadcast or a runtime bloom
     filter keeps the other wide rows off the shuffle).
 
-    ``numbers`` may pass precomputed (row_id, source_row_number) pairs, and
-    ``deduplicated=True`` says ``raw`` already holds one row per job order
-    (both used when several reporting years share one pass).
+    ``numbers`` may pass precomputed (row_id, source_row_number) pairs.  Without
+    ``as_of``, the rows of every reporting year stay (undated offers still go).
     """
     if numbers is None:
         numbers = number_rows(raw.select("row_id"), ["row_id"])
     keys = raw.select("row_id", "job_order_number", "timestamp", "offer_signature_date")
-    latest = keys if deduplicated else latest_per_key(keys, ["job_order_number"], newest_submission_order())
-    survivors = in_reporting_year(latest, "offer_signature_date", as_of).select("row_id").join(numbers, "row_id")
+    latest = latest_per_key(keys, ["job_order_number"], newest_submission_order())
+    reported = (in_reporting_year(latest, "offer_signature_date", as_of) if as_of
+                else latest.where(F.col("offer_signature_date").isNotNull()))
+    survivors = reported.select("row_id").join(numbers, "row_id")
     kept = raw.join(survivors, "row_id")
     r = F.col
     out = kept.select(

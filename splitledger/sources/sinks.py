@@ -18,13 +18,16 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitledger.session import shared_dir
 
 COMMIT_SCHEMA = "version string, committed_at_ns long, rows long"
+PARTITION_COMMIT_SCHEMA = "version string, committed_at_ns long, folders map<int, string>"
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -75,3 +78,40 @@ def read_table(spark: SparkSession, location: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no committed version of the table at {location}")
     return spark.read.parquet(path)
+
+
+def publish_partitions(df: DataFrame, location: str, column: str, values: Sequence[int] | None = None) -> DataFrame:
+    """Store ``df`` partitioned by the integer ``column``, and return the whole table as it then stands.
+
+    With ``values``, ``df`` replaces only those partitions, and one that ``df``
+    has no rows for goes; otherwise it replaces the table.  Every write gets a
+    folder of its own, and its commit row says which folder holds each
+    partition, so untouched partitions are neither copied nor read.
+    """
+    spark = df.sparkSession
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").partitionBy(column).parquet(os.path.join(location, "_versions", version))
+    written = spark.read.schema(df.schema).parquet(os.path.join(location, "_versions", version))
+    folders = {} if values is None else {k: v for k, v in _partition_folders(spark, location).items() if k not in values}
+    folders |= {row[0]: version for row in written.select(column).distinct().collect()}
+    commit = spark.createDataFrame([(version, time.time_ns(), folders)], PARTITION_COMMIT_SCHEMA)
+    commit.coalesce(1).write.mode("append").parquet(os.path.join(location, "_commits"))
+
+    table = spark.createDataFrame([], df.schema)
+    for held in sorted(set(folders.values())):
+        root = os.path.join(location, "_versions", held)
+        paths = [os.path.join(root, f"{column}={k}") for k, v in folders.items() if v == held]
+        table = table.unionByName(spark.read.schema(df.schema).option("basePath", root).parquet(*paths))
+    return table
+
+
+def _partition_folders(spark: SparkSession, location: str) -> dict[int, str]:
+    """Which version folder holds each partition, by the newest commit."""
+    try:
+        commits = spark.read.schema(PARTITION_COMMIT_SCHEMA).parquet(os.path.join(location, "_commits"))
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return {}
+        raise
+    newest = commits.orderBy(F.col("committed_at_ns").desc(), F.col("version").desc()).first()
+    return newest["folders"] if newest else {}

@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from splitledger.jobs import core, refresh
-from splitledger.sources.sinks import publish_table, read_table
+from splitledger.sources.sinks import publish_partitions, publish_table, read_table
 
 
 def test_new_version_replaces_and_partial_files_are_ignored(spark):
@@ -47,3 +47,15 @@ def test_history_years_match_yearly_runs_and_rerun_replaces_one_year(spark, sf00
     rerun = refresh.payout_history_by_year(spark, sf001, warehouse=warehouse, years=[2025])
     after = {r.report_year: r.n for r in rerun.groupBy("report_year").agg(F.count("*").alias("n")).collect()}
     assert after == before
+
+
+def test_partitions_are_replaced_alone_or_together(spark, tmp_path):
+    def store(rows, years=None):
+        df = spark.createDataFrame(rows, "report_year int, amount long")
+        return sorted(map(tuple, publish_partitions(df, str(tmp_path / "t"), "report_year", years).collect()))
+
+    assert store([]) == []
+    assert store([(2024, 1), (2025, 2)]) == [(2024, 1), (2025, 2)]
+    assert store([(2025, 3)], [2025]) == [(2024, 1), (2025, 3)]
+    assert store([], [2024]) == [(2025, 3)]
+    assert store([(2026, 4)]) == [(2026, 4)]
