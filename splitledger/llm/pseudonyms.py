@@ -164,7 +164,9 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "phone": (r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])", _phone),
 }
 _PATTERNS = {kind: (re.compile(pattern, re.ASCII), new) for kind, (pattern, new) in KINDS.items()}
-_HINT = re.compile(r"[0-9@]")
+# What every value of a kind holds, a digit if not listed; texts without it need no search for that kind.
+_NEEDED = {"email": re.compile("@"), "access_key": re.compile("A[KS]IA"), "secret": re.compile("[=:]")}
+_DIGIT = re.compile("[0-9]")
 
 
 def pseudonymize(text: str, key: bytes) -> tuple[str, list[str]]:
@@ -172,11 +174,9 @@ def pseudonymize(text: str, key: bytes) -> tuple[str, list[str]]:
 
     Where two values overlap, the kind that stands first in ``KINDS`` counts.
     """
-    if not _HINT.search(text):
-        return text, []
     found: list[tuple[int, int, str, str]] = []
     for kind, (pattern, new) in _PATTERNS.items():
-        if kind == "email" and "@" not in text:
+        if not _NEEDED.get(kind, _DIGIT).search(text):
             continue
         for match in pattern.finditer(text):
             if all(match.end() <= start or end <= match.start() for start, end, *_ in found):
