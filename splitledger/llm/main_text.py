@@ -1,10 +1,10 @@
 """Main text of web pages.
 
-A page is cut into blocks at block-level tags.  A first pass decides blocks by
-where they stand (menus, footers, forms, comments and the like are out; an
-article is in) and otherwise by length, link density and the share of stop
-words.  A second pass lets short and doubtful blocks inherit the label of the
-nearest decided blocks around them.
+A page is cut into blocks at block-level tags; menus, footers, forms, comments
+and the like are left out.  A first pass labels the others by length, link
+density and the share of stop words, and standing in an article counts in a
+block's favour.  A second pass lets short and doubtful blocks inherit the label
+of the nearest decided blocks around them.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_LINK_DENSITY = 0.2
+MAX_LINK_DENSITY, MAX_LINK_DENSITY_INSIDE = 0.2, 0.8  # outside and inside an article
 SHORT, LONG = 70, 200  # characters
 SOME_STOP_WORDS, MANY_STOP_WORDS = 0.30, 0.32
 
@@ -108,42 +108,45 @@ def blocks_of(page: str) -> list[Block]:
     return out
 
 
-def _first_pass(block: Block) -> str:
-    size = len(block.text)
-    if block.place == "out":
-        return "bad"
-    if block.place == "in":
-        return "bad" if block.linked > 0.8 * size and size < SHORT and not block.heading else "good"
-    if block.linked > MAX_LINK_DENSITY * size or "©" in block.text:
+def _stop_words(text: str) -> tuple[int, int]:
+    """How many of the text's words are stop words, and how many words it has."""
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words), len(words)
+
+
+def _first_pass(block: Block, share: float) -> str:
+    size, inside = len(block.text), block.place == "in"
+    if inside and block.linked > MAX_LINK_DENSITY_INSIDE * size:
+        return "bad" if size < SHORT and not block.heading else "near"
+    if not inside and (block.linked > MAX_LINK_DENSITY * size or "©" in block.text):
         return "bad"
     if size < SHORT:
-        return "short"
-    words = block.text.lower().split()
-    share = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
-    if share >= MANY_STOP_WORDS:
-        return "good" if size > LONG else "near"
-    return "near" if share >= SOME_STOP_WORDS else "bad"
+        return "near" if inside else "short"
+    # Standing in an article lifts a block by one step.
+    return ("bad", "near", "good", "good")[(share >= SOME_STOP_WORDS) + (share >= MANY_STOP_WORDS and size > LONG) + inside]
 
 
-def main_text(page: str | None) -> str:
-    """The blocks of the main text, joined by line ends; empty if there are none."""
-    blocks = blocks_of(page or "")
-    labels = [_first_pass(b) for b in blocks]
-    if any(b.place == "in" for b in blocks):  # the page itself says where its article is
-        return "\n".join(b.text for b, label in zip(blocks, labels, strict=True) if b.place == "in" and label == "good")
+def _second_pass(blocks: list[Block], labels: list[str]) -> list[bool]:
+    """Which blocks to keep: what is still open follows its neighbours."""
+    labels = list(labels)
+    if "good" not in labels:  # nothing better on this page
+        labels = ["good" if label == "near" else label for label in labels]
     before, after = ["bad"] * len(blocks), ["bad"] * len(blocks)
     for found, order in ((before, range(len(blocks))), (after, reversed(range(len(blocks))))):
         last = "bad"
         for i in order:
             found[i] = last
             last = labels[i] if labels[i] in ("good", "bad") else last
-    kept = []
-    for block, label, a, b in zip(blocks, labels, before, after, strict=True):
-        both, some = a == b == "good", "good" in (a, b)
-        if label == "good" or label == "near" and (some or a == b == "bad" and len(blocks) < 4) or label == "short" and (
-                both or block.heading and b == "good"):
-            kept.append(block.text)
-    return "\n".join(kept)
+    return [label == "good" or label == "near" and "good" in (a, b) or label == "short" and b == "good" and (a == "good" or block.heading)
+            for block, label, a, b in zip(blocks, labels, before, after, strict=True)]
+
+
+def main_text(page: str | None) -> str:
+    """The blocks of the main text, joined by line ends; empty if there are none."""
+    blocks = [b for b in blocks_of(page or "") if b.place != "out"]
+    counts = [_stop_words(b.text) for b in blocks]
+    labels = [_first_pass(b, n / words) for b, (n, words) in zip(blocks, counts, strict=True)]
+    return "\n".join(b.text for b, keep in zip(blocks, _second_pass(blocks, labels), strict=True) if keep)
 
 
 def extract_main_text(df: DataFrame, page: str = "html", text: str = "text", size: str = "n_chars") -> DataFrame:
