@@ -3,13 +3,16 @@
 A page is cut into blocks at block-level tags; menus, footers, forms, comments
 and the like are left out.  A first pass labels the others by length, link
 density and the share of stop words, and standing in an article counts in a
-block's favour.  A second pass lets short and doubtful blocks inherit the label
-of the nearest decided blocks around them.
+block's favour.  Where no list of stop words fits the page's language, length
+and link density decide.  A second pass judges runs of short and doubtful
+blocks as one text, and lets those still open inherit the label of the nearest
+decided blocks around them.
 """
 
 from __future__ import annotations
 
 import html
+import itertools
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -126,9 +129,16 @@ def _first_pass(block: Block, share: float) -> str:
     return ("bad", "near", "good", "good")[(share >= SOME_STOP_WORDS) + (share >= MANY_STOP_WORDS and size > LONG) + inside]
 
 
-def _second_pass(blocks: list[Block], labels: list[str]) -> list[bool]:
-    """Which blocks to keep: what is still open follows its neighbours."""
+def _second_pass(blocks: list[Block], labels: list[str], counts: list[tuple[int, int]], known: bool) -> list[bool]:
+    """Which blocks to keep: runs of open ones count as one text, and what is still open follows its neighbours."""
     labels = list(labels)
+    for still_open, group in itertools.groupby(range(len(blocks)), lambda i: labels[i] in ("near", "short")):
+        run = list(group)
+        size = sum(len(blocks[i].text) for i in run if known or labels[i] == "near")
+        stops, words = (sum(counts[i][k] for i in run) for k in (0, 1))
+        if still_open and size > LONG and (not known or stops >= MANY_STOP_WORDS * words):
+            for i in run:
+                labels[i] = "good"
     if "good" not in labels:  # nothing better on this page
         labels = ["good" if label == "near" else label for label in labels]
     before, after = ["bad"] * len(blocks), ["bad"] * len(blocks)
@@ -145,8 +155,11 @@ def main_text(page: str | None) -> str:
     """The blocks of the main text, joined by line ends; empty if there are none."""
     blocks = [b for b in blocks_of(page or "") if b.place != "out"]
     counts = [_stop_words(b.text) for b in blocks]
-    labels = [_first_pass(b, n / words) for b, (n, words) in zip(blocks, counts, strict=True)]
-    return "\n".join(b.text for b, keep in zip(blocks, _second_pass(blocks, labels), strict=True) if keep)
+    prose = [c for b, c in zip(blocks, counts, strict=True) if len(b.text) >= SHORT and b.linked <= MAX_LINK_DENSITY * len(b.text)]
+    # If the longer blocks together have too few stop words, the lists lack the page's language.
+    known = not prose or sum(n for n, _ in prose) >= SOME_STOP_WORDS * sum(n for _, n in prose)
+    labels = [_first_pass(b, n / words if known else 1.0) for b, (n, words) in zip(blocks, counts, strict=True)]
+    return "\n".join(b.text for b, keep in zip(blocks, _second_pass(blocks, labels, counts, known), strict=True) if keep)
 
 
 def extract_main_text(df: DataFrame, page: str = "html", text: str = "text", size: str = "n_chars") -> DataFrame:
