@@ -3,13 +3,15 @@
 Each pass hashes every vector to the signs of its projections on random
 directions and sorts the vectors by these bits.  Near vectors agree in most
 signs, so they tend to stand close together in some pass; each is compared with
-the ``WINDOW`` vectors that follow it.  Verified pairs of all passes are joined
+the ``WINDOW`` vectors that follow it.  The more vectors there are, the more
+passes are made, so that a pair is as likely to be found.  Verified pairs of all passes are joined
 to groups.  A group is then searched completely, in tiles of bounded size, so
 the number of links doesn't depend on the window.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,13 +23,25 @@ from pyspark.sql import functions as F
 from splitledger.operators.graph import connected_components
 from splitledger.session import materialize
 
-PASSES = 12
+LEAST_PASSES = 12
+RECALL = 0.999  # of pairs just at the least cosine, among vectors that lie in all directions alike
 BITS = 60
 WINDOW = 24
 TILE = 1_000
 _VECTOR = "vec long, unit array<double>"
 
 
+def passes_for(rows: int, least_cosine: float) -> int:
+    """How many passes bring a pair at the least cosine into one window with the chance ``RECALL``.
+
+    A pass does so when the two agree in the first signs, as many as leave
+    half a window of vectors that share them.
+    """
+    agree = 1 - math.acos(max(-1.0, min(1.0, least_cosine))) / math.pi
+    once = agree ** max(0.0, math.log2(max(2 * rows / WINDOW, 1)))
+    return LEAST_PASSES if once >= 1 else max(LEAST_PASSES, math.ceil(math.log(1 - RECALL) / math.log1p(-once)))
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -144,7 +158,7 @@ def _count_links(vectors: DataFrame, groups: DataFrame, least: float) -> DataFra
     return rows.groupBy("component", "a", "b").applyInArrow(count, "vec long, n_links long").groupBy("vec").agg(F.sum("n_links").alias("n_links"))
 
 
-def near_vector_groups(df: DataFrame, least_cosine: float, key: str = "vec_id", vector: str = "embedding", passes: int = PASSES) -> DataFrame:
+def near_vector_groups(df: DataFrame, least_cosine: float, key: str = "vec_id", vector: str = "embedding", passes: int | None = None) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every vector.
 
     Vectors of equal size are linked when their cosine, in double precision, is
@@ -152,9 +166,11 @@ def near_vector_groups(df: DataFrame, least_cosine: float, key: str = "vec_id",
     links lead to, and ``kept`` marks the vector that has it.  Vectors that are
     null, empty, zero or hold null or non-finite components have no links.  A
     row with a null key gets nulls; keys are taken to be unique.  Labels and
-    other columns play no part.
+    other columns play no part.  Without ``passes``, their number follows from
+    that of the vectors.
     """
     vectors = materialize(_normal(df, key, vector), "unit-vectors")
+    passes = passes or passes_for(vectors.count(), least_cosine)
     links = _pass_links(vectors, 0, least_cosine)
     for number in range(1, passes):
         links = links.unionByName(_pass_links(vectors, number, least_cosine))
