@@ -16,9 +16,12 @@ from splitledger.llm.near_vectors import near_vector_groups
 from splitledger.llm.pseudonyms import replace_personal_data
 from splitledger.llm.shingle_join import similar_groups
 from splitledger.llm.site_quality import add_evidence, classify, fit_classifier, site_records
+from splitledger.llm.token_alignment import align_tokens, rate_links
+from splitledger.llm.toxicity import find_toxic_passages, fit_toxicity
 from splitledger.session import materialize, run_dir
 
 END_OF_DOCUMENT = 2
+LEAST_TOXIC = 0.7
 
 
 def tokenizer_path(name: str) -> str:
@@ -103,3 +106,20 @@ def write_and_read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     read = token_files.read_token_files(spark, path)
     return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.crc32("ids").alias("ids_crc32"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, by a model of two thirds of the labels, and its toxic passages."""
+    docs, labels = (table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    found = find_toxic_passages(docs.select("doc_id", "text"), fit_toxicity(docs, labels.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                        (F.col("toxicity") >= LEAST_TOXIC).cast("int").alias("predicted"), "passages")
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer line up in every document."""
+    aligned = align_tokens(table(spark, folder, "documents").select("doc_id", "text"), tokenizer_path("byte_bpe_50k.json"),
+                           tokenizer_path("piece_bpe_32k.model"), wanted=("n_a", "n_b", "n_groups", "groups_sha256", "links"))
+    rated = rate_links(aligned.withColumn("n_links", F.size("links").cast("long")))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
