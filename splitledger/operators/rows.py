@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per numbering bucket aimed for, and the most buckets ever made.  The
-# bucket table (one row per bucket) is what gets broadcast, so this cap is the
-# proven bound on its size.
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 100_000
+from splitledger.session import materialize
+
+# Most rows that are put in order by a single task; more are sorted by ranges.
+SINGLE_TASK_ROWS = 1_000_000
+_PART_BITS = 33  # monotonically_increasing_id keeps a row's partition above these bits and its place below
 
 
 def conform_columns(df: DataFrame, mapping: Sequence[tuple[str | Column, str]]) -> DataFrame:
@@ -27,66 +25,66 @@ def tag_source(df: DataFrame, name: str, column: str = "source_key") -> DataFram
     return df.withColumn(column, F.lit(name))
 
 
-def _ordered_buckets(df: DataFrame, column: str, rows: int, rows_per_bucket: int) -> DataFrame:
-    """Add ``_bucket``: consecutive ranges of ``column`` holding about equal row counts.
+def range_sorted(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """``df`` in ``order_by`` order (NULLs first), written once, with its ``_part`` and ``_place`` in that part.
 
-    Range bounds are approximate quantiles of the column, so a dense run of
-    ids next to a sparse tail still splits evenly.  ``Bucketizer`` assigns a
-    bucket by binary search on the bounds; the double cast is monotonic, so
-    buckets stay ordered ranges even for ids beyond 2**53.  NULLs go first.
+    Parts are consecutive ranges of about equal size, also where one value of
+    the first column holds most rows.  Only rows equal in every order column
+    stay together.
     """
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(rows / rows_per_bucket)))
-    if buckets == 1:
-        return df.withColumn("_bucket", F.when(F.col(column).isNull(), F.lit(-1)).otherwise(F.lit(0)))
-    cuts = df.approxQuantile(column, [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets))
-    splits = [-math.inf] + sorted(set(cuts)) + [math.inf]
-    bucketizer = Bucketizer(splits=splits, inputCol="_bucket_in", outputCol="_bucket_out", handleInvalid="keep")
-    out = bucketizer.transform(df.withColumn("_bucket_in", F.col(column).cast("double")))
-    return (out.withColumn("_bucket", F.when(F.col(column).isNull(), F.lit(-1))
-                           .otherwise(F.col("_bucket_out").cast("long")))
-            .drop("_bucket_in", "_bucket_out"))
-
-
-def number_rows(df: DataFrame, order_by: Sequence[str], bucket_col: str | None = None,
-                out: str = "source_row_number", weight: str | None = None,
-                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Dense numbers 1..n in ``order_by`` order, without a one-partition window.
-
-    A window with an order and no partition sends every row to one task.
-    Instead rows fall into ordered buckets of ``bucket_col`` (the first order
-    column by default), cut at approximate quantiles so each holds about
-    ``rows_per_bucket`` rows; each bucket is numbered by its own window task,
-    and a prefix sum over the small per-bucket counts (at most
-    ``MAX_BUCKETS`` rows, broadcast) shifts each bucket's numbers.  The
-    result depends only on the data, not on files or partitions.  Rows equal
-    in every order column get distinct numbers in arbitrary order.
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    placed = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                         .withColumn("_place", F.monotonically_increasing_id()), "sorted")
+    return (placed.withColumn("_part", F.shiftright("_place", _PART_BITS))
+            .withColumn("_place", F.col("_place").bitwiseAND(F.lit((1 << _PART_BITS) - 1))))
+
+
+def number_rows(df: DataFrame, order_by: Sequence[str], out: str = "source_row_number", weight: str | None = None,
+                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+    """Dense numbers 1..n in ``order_by`` order, without a one-partition window over many rows.
+
+    A window with an order and no partition sends every row to one task, which
+    is only done for ``single_task_rows`` at most.  More rows are sorted by
+    ranges and written once; a prefix sum over the parts' sizes (one row per
+    part) then shifts the numbers within each part.  The result depends only
+    on the data, not on files or partitions.  Rows equal in every order column
+    get distinct numbers in arbitrary order.
 
     With ``weight`` (a non-negative integer column), a row stands for that many
     consecutive numbers and ``out`` is the first of them: numbering the pieces
     of a list column without exploding it first.
     """
-    bucket_col = bucket_col or order_by[0]
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    n = df.count()
-    if n == 0:
-        return df.withColumn(out, F.lit(None).cast("long"))
-    with_bucket = _ordered_buckets(df, bucket_col, n, rows_per_bucket).withColumn("_w", w)
-    within = (Window.partitionBy("_bucket")
-              .orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    numbered = with_bucket.withColumn("_through", F.sum("_w").over(within))
-    offsets = (
-        with_bucket.groupBy("_bucket").agg(F.sum("_w").alias("_rows"))
-        .withColumn("_offset", F.coalesce(
-            F.sum("_rows").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0)))
-        .select("_bucket", "_offset")
-    )
-    return (
-        numbered.join(F.broadcast(offsets), "_bucket")
-        .withColumn(out, (F.col("_offset") + F.col("_through") - F.col("_w") + 1).cast("long"))
-        .drop("_bucket", "_w", "_through", "_offset")
-    )
+    if df.limit(single_task_rows + 1).count() <= single_task_rows:
+        through = F.sum(w).over(Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
+                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return df.withColumn(out, (through - w + 1).cast("long"))
+    placed = range_sorted(df, order_by)
+    sizes = placed.groupBy("_part").agg(F.sum(w).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_part").orderBy("_place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = F.sum(w).over(within) - w if weight else F.col("_place")
+    return (placed.withColumn("_first", first).join(F.broadcast(offsets), "_part")
+            .withColumn(out, (F.col("_offset") + F.col("_first") + 1).cast("long")).drop("_part", "_place", "_first", "_offset"))
+
+
+def with_next(df: DataFrame, group: str, order_by: Sequence[str], fields: Sequence[str], out: str = "next") -> DataFrame:
+    """Add the ``fields`` of the row that follows in the same group, as a struct; NULL for a group's last row.
+
+    NULL groups are one group.  Rows are sorted by ranges and each range by
+    itself, so a group of any size is shared among tasks; a range's last row
+    gets its follower from a table of the ranges' first rows.
+    """
+    placed = range_sorted(df, [group, *order_by])
+    own = F.struct(F.col(group).alias("_group"), *fields)
+    firsts = placed.groupBy("_part").agg(F.min_by(own, "_place").alias("_first"))
+    firsts = firsts.select("_part", F.lead("_first").over(Window.orderBy("_part")).alias("_beyond"))
+    joined = placed.join(F.broadcast(firsts), "_part").withColumn(
+        "_next", F.coalesce(F.lead(own).over(Window.partitionBy("_part").orderBy("_place")), F.col("_beyond")))
+    same = F.col("_next").isNotNull() & F.col("_next._group").eqNullSafe(F.col(group))
+    return (joined.withColumn(out, F.when(same, F.struct(*[F.col(f"_next.{c}").alias(c) for c in fields])))
+            .drop("_part", "_place", "_beyond", "_next"))
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], newest_first: Sequence[Column]) -> DataFrame:

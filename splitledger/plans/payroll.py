@@ -7,11 +7,13 @@ as size-checked broadcasts; the commission side never shuffles for them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitledger.functions import pay_cycle_start, pay_date, round_money
-from splitledger.operators.joins import broadcast_if_small
+from splitledger.operators.joins import broadcast_if_small, newest_by, with_versions
 from splitledger.operators.rows import latest_per_key
 
 
@@ -26,29 +28,15 @@ def with_tier(rows: DataFrame, config_commission: DataFrame) -> DataFrame:
     the invoice date; the band holds lower <= total < higher (NULL higher is
     open); among several, the latest row.  A row whose newest version has no
     such band, or has no version, gets NULLs.
-
-    The roster-sized band table is broadcast, each row meets at most its own
-    recruiter's bands, and one window per commission row picks the band, so
-    the rows are shuffled once and never joined back.
     """
-    bands = broadcast_if_small(config_commission.select(
-        F.col("employee_name").alias("_t_name"), F.col("effective_from").alias("_t_eff"),
-        F.col("lower_amount").alias("_t_lower"), F.col("higher_amount").alias("_t_higher"),
-        F.col("commission_tier").alias("_t_tier"), F.col("commission_percentage").alias("_t_pct"),
-        F.col("source_row_number").alias("_t_srn")))
-    cand = rows.join(bands, (F.col("recruiter_name") == F.col("_t_name"))
-                     & (F.col("_t_eff") <= F.col("inv_date")), "left")
-    per_row = Window.partitionBy("commission_pk")
-    newest = F.max("_t_eff").over(per_row)
-    in_band = ((F.col("_t_eff") == newest) & (F.col("_t_lower") <= F.col("total_commission_ytd"))
-               & (F.col("_t_higher").isNull() | (F.col("total_commission_ytd") < F.col("_t_higher"))))
-    flagged = cand.withColumn("_t_match", F.coalesce(in_band, F.lit(False)))
-    pick = per_row.orderBy(F.col("_t_match").desc(), F.col("_t_srn").desc_nulls_last())
-    chosen = flagged.withColumn("_t_r", F.row_number().over(pick)).where("_t_r = 1")
-    return (chosen
-            .withColumn("commission_tier", F.when(F.col("_t_match"), F.col("_t_tier")))
-            .withColumn("commission_percentage", F.when(F.col("_t_match"), F.col("_t_pct")))
-            .drop(*[c for c in chosen.columns if c.startswith("_t_")]))
+    listed = with_versions(rows, "recruiter_name", config_commission, "employee_name",
+                           ["effective_from", "source_row_number", "lower_amount", "higher_amount", "commission_tier", "commission_percentage"])
+    total = F.col("total_commission_ytd")
+    held = listed.withColumn("_since", newest_by(F.col("inv_date"))["effective_from"])
+    band = F.array_max(F.filter("_versions", lambda v: (v["effective_from"] == F.col("_since")) & (v["lower_amount"] <= total)
+                                & (v["higher_amount"].isNull() | (total < v["higher_amount"]))))
+    return (held.withColumn("_band", band).withColumn("commission_tier", F.col("_band.commission_tier"))
+            .withColumn("commission_percentage", F.col("_band.commission_percentage")).drop("_versions", "_since", "_band"))
 
 
 def with_hold(rows: DataFrame, relationships: DataFrame, raw_payments: DataFrame) -> DataFrame:
@@ -56,25 +44,16 @@ def with_hold(rows: DataFrame, relationships: DataFrame, raw_payments: DataFrame
 
     Hold days come from the relationship row of the exact name with the
     latest ``effective_from`` on or before the invoice date (ties to the latest
-    row).  The pick is a window per commission row over a broadcast lookup, so
-    rows already partitioned by commission key are not shuffled again.
+    row).
     """
     from splitledger.plans.payments import payments_per_job
 
-    rel = broadcast_if_small(relationships.select(
-        F.col("primary_recruiter_name").alias("_h_name"), F.col("effective_from").alias("_h_eff"),
-        F.col("commission_hold_days").alias("_h_days"), F.col("source_row_number").alias("_h_srn")))
-    cand = rows.join(rel, (F.col("recruiter_name") == F.col("_h_name"))
-                     & (F.col("_h_eff") <= F.col("inv_date")), "left")
-    pick = Window.partitionBy("commission_pk").orderBy(F.col("_h_eff").desc_nulls_last(),
-                                                       F.col("_h_srn").desc_nulls_last())
-    chosen = (cand.withColumn("_h_r", F.row_number().over(pick)).where("_h_r = 1")
-              .withColumn("commission_hold_days", F.col("_h_days").cast("int")))
+    listed = with_versions(rows, "recruiter_name", relationships, "primary_recruiter_name",
+                           ["effective_from", "source_row_number", "commission_hold_days"])
+    held = listed.withColumn("commission_hold_days", newest_by(F.col("inv_date"))["commission_hold_days"].cast("int")).drop("_versions")
     first_paid = payments_per_job(raw_payments).select("job_order_number", "first_payment_date")
-    out = chosen.drop(*[c for c in chosen.columns if c.startswith("_h_")]).join(
-        first_paid, "job_order_number", "left")
     guarantee = F.date_add("inv_date", F.col("commission_hold_days"))
-    return (out.withColumn("guarantee_period_end", guarantee)
+    return (held.join(first_paid, "job_order_number", "left").withColumn("guarantee_period_end", guarantee)
             .withColumn("commission_pay_date",
                         F.when(guarantee.isNotNull() & F.col("first_payment_date").isNotNull(),
                                F.greatest(guarantee, F.col("first_payment_date")))))
@@ -116,15 +95,15 @@ def payroll_run_dates(hold_dates: DataFrame) -> DataFrame:
 
 
 def commission_payments(commission: DataFrame, config_commission: DataFrame, relationships: DataFrame,
-                        raw_payments: DataFrame) -> DataFrame:
+                        raw_payments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Commission rows with tier, amount, hold, first payment and payroll run, in one chain.
 
-    Both picks are windows over the same commission key, so the rows are
-    shuffled once for them (plus once by job order for the payment dates).
+    The rows are shuffled once, by job order for the payment dates.  ``keep``
+    names further columns of the commission rows.
     """
     rows = commission.select("commission_pk", "recruiter_name", "job_order_number", "inv_date",
                              "total_commission_ytd", "invoice_split_commissions_amount",
-                             "invoice_split_commissions_percent")
+                             "invoice_split_commissions_percent", *keep)
     tiered = with_commission_amount(with_tier(rows, config_commission))
     return with_pay_run(with_hold(tiered, relationships, raw_payments))
 
@@ -225,27 +204,16 @@ def effective_config_intervals(relationships: DataFrame) -> DataFrame:
 def config_as_of_lookup(candidates: DataFrame, intervals: DataFrame) -> DataFrame:
     """Each active credit's email from the relationship row in force on its invoice date.
 
-    Undated credits use the name's newest interval.  The interval table is
-    roster-sized and broadcast after a size check; a left join keeps every
-    credit and one window per credit picks the interval (latest row among
-    several), so the credits are shuffled once and never joined back.
+    Undated credits use the name's newest interval, and of several rows that
+    start together the latest one counts.
     """
-    iv = broadcast_if_small(intervals.where(F.col("valid_from").isNotNull()).select(
-        F.col("primary_recruiter_name").alias("_name"), F.col("valid_from").alias("_from"),
-        F.col("valid_to").alias("_to"), F.col("primary_recruiter_email").alias("_email"),
-        F.col("config_commission_relationship_pk").alias("_pk"), F.col("source_row_number").alias("_srn")))
     rows = candidates.select("form_response_pk", "credit_role", "recruiter_name", "inv_date", "credit_amount")
-    in_force = (F.col("inv_date").isNull()
-                | ((F.col("_from") <= F.col("inv_date"))
-                   & (F.col("_to").isNull() | (F.col("inv_date") < F.col("_to")))))
-    cand = rows.join(iv, (F.col("recruiter_name") == F.col("_name")) & in_force, "left")
-    pick = Window.partitionBy("form_response_pk", "credit_role").orderBy(
-        F.when(F.col("inv_date").isNull(), F.col("_from")).desc_nulls_last(),
-        F.col("_srn").desc_nulls_last())
-    chosen = cand.withColumn("_r", F.row_number().over(pick)).where("_r = 1")
-    return chosen.select("form_response_pk", "credit_role", "recruiter_name", "inv_date", "credit_amount",
-                         F.col("_email").alias("recruiter_email"),
-                         F.col("_pk").alias("config_commission_relationship_pk"))
+    listed = with_versions(rows, "recruiter_name", intervals.where(F.col("valid_from").isNotNull()), "primary_recruiter_name",
+                           ["valid_from", "source_row_number", "primary_recruiter_email", "config_commission_relationship_pk"])
+    ruling = F.when(F.col("inv_date").isNull(), F.array_max("_versions")).otherwise(newest_by(F.col("inv_date"), start="valid_from"))
+    return listed.withColumn("_row", ruling).select(
+        "form_response_pk", "credit_role", "recruiter_name", "inv_date", "credit_amount",
+        F.col("_row.primary_recruiter_email").alias("recruiter_email"), F.col("_row.config_commission_relationship_pk"))
 
 
 def draw_netting(payments: DataFrame, config_draw: DataFrame) -> DataFrame:
@@ -318,23 +286,28 @@ def secondary_commission(commission: DataFrame, relationships: DataFrame) -> Dat
         round_money(F.col("invoice_split_commissions_amount") * F.col("commission_rate")).cast("decimal(38,2)").alias("secondary_amount"))
 
 
-def secondary_recruiter_commission(commission: DataFrame, relationships: DataFrame) -> DataFrame:
-    """What secondary recruiters earn per invoice, by the relationship in force on the invoice date.
+def secondary_earnings(rows: DataFrame, relationships: DataFrame) -> DataFrame:
+    """Commission rows that a secondary recruiter earns from, with ``secondary_recruiter_name`` and ``secondary_amount``.
 
     The newest relationship that starts on or before the invoice date counts
     (the later row among equals), even if it names no secondary recruiter.
     """
-    rows = commission.select("commission_pk", "form_response_pk", "job_order_number", "inv_date", "recruiter_name",
-                             "invoice_split_commissions_amount")
-    joined = rows.join(_secondary_rates(relationships), (F.col("recruiter_name") == F.col("primary_recruiter_name"))
-                       & (F.col("effective_from") <= F.col("inv_date")))
-    newest = Window.partitionBy("commission_pk").orderBy(F.desc("effective_from"), F.desc("_srn"))
-    ruling = joined.withColumn("_place", F.row_number().over(newest)).where(
-        "_place = 1 AND secondary_recruiter_name IS NOT NULL AND commission_rate IS NOT NULL")
-    amount = F.col("invoice_split_commissions_amount")
-    return ruling.groupBy("form_response_pk", "secondary_recruiter_name").agg(
+    listed = with_versions(rows, "recruiter_name", relationships, "primary_recruiter_name",
+                           ["effective_from", "source_row_number", "secondary_recruiter_name", "commission_rate"])
+    ruled = (listed.withColumn("_row", newest_by(F.col("inv_date"))).drop("_versions")
+             .where(F.col("_row.secondary_recruiter_name").isNotNull() & F.col("_row.commission_rate").isNotNull()))
+    earned = round_money(F.col("invoice_split_commissions_amount") * F.col("_row.commission_rate")).cast("decimal(38,2)")
+    return (ruled.withColumn("secondary_recruiter_name", F.col("_row.secondary_recruiter_name"))
+            .withColumn("secondary_amount", earned).drop("_row"))
+
+
+def secondary_recruiter_commission(commission: DataFrame, relationships: DataFrame) -> DataFrame:
+    """What secondary recruiters earn per invoice, by the relationship in force on the invoice date."""
+    rows = commission.select("form_response_pk", "job_order_number", "inv_date", "recruiter_name", "invoice_split_commissions_amount")
+    return secondary_earnings(rows, relationships).groupBy("form_response_pk", "secondary_recruiter_name").agg(
         F.first("job_order_number").alias("job_order_number"), F.first("inv_date").alias("inv_date"),
-        F.count(F.lit(1)).alias("primary_recruiters"), F.sum(amount).cast("decimal(38,2)").alias("primary_amount"),
-        F.sum(round_money(amount * F.col("commission_rate"))).cast("decimal(38,2)").alias("secondary_amount"),
+        F.count(F.lit(1)).alias("primary_recruiters"),
+        F.sum("invoice_split_commissions_amount").cast("decimal(38,2)").alias("primary_amount"),
+        F.sum("secondary_amount").cast("decimal(38,2)").alias("secondary_amount"),
     ).select("form_response_pk", "job_order_number", "inv_date", "secondary_recruiter_name", "primary_recruiters",
              "primary_amount", "secondary_amount")

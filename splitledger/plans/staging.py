@@ -72,9 +72,13 @@ def stage_form_response(raw: DataFrame, as_of: dt.date | None, numbers: DataFram
     reported = (in_reporting_year(latest, "offer_signature_date", as_of) if as_of
                 else latest.where(F.col("offer_signature_date").isNotNull()))
     survivors = reported.select("row_id").join(numbers, "row_id")
-    kept = raw.join(survivors, "row_id")
+    return conform_responses(raw.join(survivors, "row_id"))
+
+
+def conform_responses(raw: DataFrame) -> DataFrame:
+    """Staged columns of raw submissions that carry their ``source_row_number``."""
     r = F.col
-    out = kept.select(
+    return raw.select(
         surrogate_key(F.lit("form_response"), "source_row_number").alias("form_response_pk"),
         r("timestamp").alias("last_modified"),
         "email_address", "job_order_number", "client_name",
@@ -98,11 +102,10 @@ def stage_form_response(raw: DataFrame, as_of: dt.date | None, numbers: DataFram
         F.lit("form_response").alias("source_key"),
         "source_row_number",
     )
-    return out
 
 
-def stage_form_activity(raw: DataFrame, cutoff: dt.datetime, keep_row_id: bool = False) -> DataFrame:
-    """One row per submission and named recipient, submitted strictly after ``cutoff``.
+def stage_form_activity(raw: DataFrame, cutoff: dt.datetime | None, keep_row_id: bool = False) -> DataFrame:
+    """One row per submission and named recipient, submitted strictly after ``cutoff`` (at any time without one).
 
     Recipients are numbered in (row_id, list position) order before the
     cutoff filter.  Each raw row reserves as many numbers as it has pieces, so
@@ -113,7 +116,7 @@ def stage_form_activity(raw: DataFrame, cutoff: dt.datetime, keep_row_id: bool =
     listed = raw.where(text.isNotNull())
     counts = listed.select("row_id", F.size(F.split(text, ",")).alias("_pieces"))
     first_numbers = number_rows(counts, ["row_id"], weight="_pieces", out="_first_number")
-    kept = after_cutoff(listed, "timestamp", cutoff).join(
+    kept = (after_cutoff(listed, "timestamp", cutoff) if cutoff else listed).join(
         first_numbers.select("row_id", "_first_number"), "row_id")
     exploded = explode_recipients(kept, "activity_bonus_recipient_s__", "activity_bonus_recipient", "_pos")
     return exploded.select(
