@@ -237,11 +237,9 @@ def payout_ledger(spark: SparkSession, source_dir: str, params: RunParams = DEFA
 
 
 def draw_netting(spark: SparkSession, source_dir: str, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
-    """Draws netted against earned commission per pay cycle."""
+    """Draws netted against the commission of every reporting year per pay cycle."""
     m = _m(spark, source_dir, params)
-    pays = payroll.commission_payments(m.commission, m.config_commission, m.config_relationship,
-                                       m.src.form_payment)
-    return payroll.draw_netting(pays, m.config_draw)
+    return payroll.draw_netting(m.paid_history, m.config_draw)
 
 
 def secondary_commission(spark: SparkSession, source_dir: str, params: RunParams = DEFAULT_PARAMS) -> DataFrame:

@@ -42,17 +42,18 @@ def rollup_credits(credits: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def commission(credits: DataFrame, reset_yearly: bool = False, runs: Sequence[str] = ()) -> DataFrame:
+def commission(credits: DataFrame, reset_yearly: bool = False, runs: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
     """Commission rows from invoice-detail rows that still carry ``role_ordinal``.
 
     Running totals never reset by default ("year to date" over the whole
     input); ``reset_yearly=True`` restarts them each calendar year of the
     invoice date.  ``runs`` names invoice columns that tell separate reporting
     runs apart: they lead the result, and each run has totals of its own.
+    ``keep`` names further invoice columns, which end it.
     """
     # The running totals read the rolled rows twice (daily sums, then the
     # join back), so they are written once instead of recomputed.
-    rolled = materialize(rollup_credits(credits, runs))
+    rolled = materialize(rollup_credits(credits, [*runs, *keep]))
     if reset_yearly:
         rolled = rolled.withColumn("_year", F.year("inv_date"))
     totals = running_totals(
@@ -64,4 +65,4 @@ def commission(credits: DataFrame, reset_yearly: bool = False, runs: Sequence[st
             .withColumn("commission_pk", surrogate_key("form_response_pk", "recruiter_name"))
             .withColumn("total_sales_ytd", F.col("total_sales_ytd").cast("decimal(38,2)"))
             .withColumn("total_commission_ytd", F.col("total_commission_ytd").cast("decimal(38,2)"))
-            .select(*runs, *COMMISSION_COLUMNS))
+            .select(*runs, *COMMISSION_COLUMNS, *keep))

@@ -66,6 +66,20 @@ class Models:
     def commission(self) -> DataFrame:
         return commission_plan.commission(self.credit_rows)
 
+    @cached_property
+    def history(self) -> DataFrame:
+        """Commission rows of every reporting year, with ``report_year``."""
+        from splitledger.plans.refresh import commission_history
+
+        return commission_history(self)
+
+    @cached_property
+    def paid_history(self) -> DataFrame:
+        """Commission rows of every reporting year with rate, amount and payroll run."""
+        from splitledger.plans.payroll import commission_payments
+
+        return commission_payments(self.history, self.config_commission, self.config_relationship, self.src.form_payment)
+
     @cached_property
     def calendar_bounds(self):
         """The date dimension's range: the given bounds, else the data's full years."""

@@ -166,6 +166,11 @@ def payout_ledger(payments: DataFrame, annual: DataFrame, activity: DataFrame) -
         "recruiter_name", F.col("date_paid").alias("entry_date"),
         F.col("commission_amount").cast("decimal(38,2)").alias("amount"),
         (F.col("invoice_split_commissions_percent") == 1).alias("is_valid_split"))
+    return commissions.unionByName(bonus_entries(annual, activity))
+
+
+def bonus_entries(annual: DataFrame, activity: DataFrame) -> DataFrame:
+    """Ledger entries of annual and activity bonuses."""
     annual_rows = annual.select(
         F.lit("annual_bonus").alias("entry_type"), F.col("config_bonus_pk").alias("entry_key"),
         F.col("employee_name").alias("recruiter_name"), F.col("bonus_date").alias("entry_date"),
@@ -178,7 +183,7 @@ def payout_ledger(payments: DataFrame, annual: DataFrame, activity: DataFrame) -
         F.col("recipient").alias("recruiter_name"), F.col("pay_date").alias("entry_date"),
         F.col("bonus_amount").cast("decimal(38,2)").alias("amount"),
         F.lit(None).cast("boolean").alias("is_valid_split"))
-    return commissions.unionByName(annual_rows).unionByName(activity_rows)
+    return annual_rows.unionByName(activity_rows)
 
 
 def effective_config_intervals(relationships: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 Each ``sql/<name>.sql`` file states in plain SQL (DuckDB dialect, over views
 named after the raw tables) what one query returns for the default run
 parameters.  A file may start with ``-- uses: a, b``; the named queries are
-then prepended as common table expressions.
+then prepended as common table expressions.  ``sql/shared`` holds parts that
+only other queries use.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ def available() -> list[str]:
 
 
 def _read(name: str) -> tuple[list[str], str]:
-    with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
+    path = os.path.join(SQL_DIR, f"{name}.sql")
+    with open(path if os.path.exists(path) else os.path.join(SQL_DIR, "shared", f"{name}.sql"), encoding="utf-8") as fh:
         text = fh.read()
     uses = re.findall(r"^--\s*uses:\s*(.+)$", text, flags=re.MULTILINE)
     deps = [d.strip() for line in uses for d in line.split(",") if d.strip()]

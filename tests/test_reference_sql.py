@@ -5,12 +5,12 @@ import os
 import pytest
 
 from oracle import assert_same
-from splitledger.jobs import core, refresh, reports
+from splitledger.jobs import accounts, core, refresh, reports
 from splitledger.plans.reference_sql import available, reference_sql
 
 
 def job(name):
-    for module in (core, refresh, reports):
+    for module in (core, refresh, reports, accounts):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
@@ -24,7 +24,8 @@ def test_matches_reference_sql(spark, sf001, name):
 CORE = ["stage_form_response", "stage_form_activity", "stage_form_payment", "invoice_detail", "commission",
         "invoice_detail_deduped", "validate_submissions", "duplicate_submissions", "repeated_payment_rows",
         "recruiter_name_variants", "client_name_clusters", "config_as_of_lookup", "tiered_commission",
-        "commission_hold_dates", "threshold_bonus", "activity_bonus", "submission_edit_history"]
+        "commission_hold_dates", "threshold_bonus", "activity_bonus", "submission_edit_history",
+        "payout_history_by_year", "commission_liability", "credit_adjustment_journal", "fee_to_credit_bridge"]
 
 
 @pytest.mark.parametrize("name", CORE)
