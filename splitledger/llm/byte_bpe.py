@@ -23,8 +23,8 @@ def token_bytes(tokenizer_json: str) -> dict[bytes, int]:
     return {bytes(letters[c] for c in entry): i for entry, i in file["model"]["vocab"].items() if entry not in added}
 
 
-def load_encoder(tokenizer_json: str) -> tiktoken.Encoding:
-    """An encoder of a byte-level BPE tokenizer file, which takes all text as plain text.
+def load_encoder(tokenizer_json: str, added: bool = False) -> tiktoken.Encoding:
+    """An encoder of a byte-level BPE tokenizer file; with ``added``, it also knows the file's added tokens.
 
     The file's merges must come in the order of the ids that they make, as
     BPE training gives them; then an id is also its merge's rank.
@@ -34,4 +34,5 @@ def load_encoder(tokenizer_json: str) -> tiktoken.Encoding:
     made = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in file["model"]["merges"]]
     if file["normalizer"] or any(a >= b for a, b in zip(made, made[1:], strict=False)):
         raise ValueError("not a byte-level BPE file without normalisation and with merges in the order of their ids")
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=token_bytes(tokenizer_json), special_tokens={})
+    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=token_bytes(tokenizer_json),
+                             special_tokens={t["content"]: t["id"] for t in file["added_tokens"]} if added else {})

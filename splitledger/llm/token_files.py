@@ -10,23 +10,20 @@ block begins in the packed bytes, so one block can be read without the others.
 
 from __future__ import annotations
 
-import os
-import re
-from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+
+from splitledger.llm.byte_bpe import load_encoder
 
 BLOCK = 256
 PERCENTILE = 0.9
 CHUNK_IDS = 1 << 18  # a chunk ends after the document that reaches this many ids
-MAX_KEPT = 1_000_000  # encoded words that a task remembers before it starts afresh
 
 CHUNK_SCHEMA = ("shard int, chunk int, shard_start long, n_ids long, doc_ids array<long>, lengths array<long>, "
                 "minimums binary, widths binary, block_starts binary, packed binary, exception_at binary, exception_bits binary")
@@ -79,36 +76,7 @@ def unpack(chunk: dict, n_ids: int) -> np.ndarray:
     return (rest + low[:, None]).reshape(-1)[:n_ids]
 
 
-class WordEncoder:
-    """Encodes texts word by word, as the tokenizer splits them, and each distinct word once."""
-
-    SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-    # The same split for texts of Latin letters, where Python's own character classes agree with it.
-    LATIN_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
-    NOT_LATIN = re.compile("[^\t-\r -~\u00a1-\u00a9\u00ab-\u00b1\u00bf-\u024f]")
-
-    def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text as packed 32-bit integers; a text that names an added token goes to the tokenizer uncut."""
-        if any(t in text for t in self.added):
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        words = (self.SPLIT if self.NOT_LATIN.search(text) else self.LATIN_SPLIT).findall(text)
-        new = [w for w in set(words) if w not in self.known]
-        if len(self.known) + len(new) > MAX_KEPT:
-            self.known.clear()
-            new = list(set(words))
-        if new:
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[word] = array("I", found.ids).tobytes()
-        return b"".join(map(self.known.__getitem__, words))
-
-
-def _chunks(batches: Iterator[pa.RecordBatch], key: str, text: str, encode: Callable[[str], bytes],
+def _chunks(batches: Iterator[pa.RecordBatch], key: str, text: str, encoder: tiktoken.Encoding,
             end: bytes) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("shard", pa.int32()), ("chunk", pa.int32()), ("shard_start", pa.int64()), ("n_ids", pa.int64()),
                         ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
@@ -127,7 +95,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], key: str, text: str, encode: Call
     for batch in batches:
         for doc, value in zip(batch.column(key), batch.column(text), strict=True):
             docs.append(doc.as_py())
-            parts.append(encode(value.as_py() or "") + end)
+            parts.append(encoder.encode_to_numpy(value.as_py() or "", allowed_special="all").tobytes() + end)
             waiting += len(parts[-1]) // 4
             if waiting >= CHUNK_IDS:
                 yield close()
@@ -142,7 +110,8 @@ def write_token_files(df: DataFrame, path: str, tokenizer_file: str, end_id: int
                       text: str = "text") -> None:
     """Encode every whole text, end each document with ``end_id`` and write the ids in ascending order of the key.
 
-    A null or empty text gives the end id alone.  Documents without a key come
+    An added token that stands in a text gets its own id, as the tokenizer
+    gives it.  A null or empty text gives the end id alone.  Documents without a key come
     first; documents with equal keys stand next to each other.  Other columns
     are left out.  A table without rows gives a folder without chunks.
     """
@@ -151,7 +120,7 @@ def write_token_files(df: DataFrame, path: str, tokenizer_file: str, end_id: int
     end = np.array([end_id], np.uint32).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _chunks(batches, key, text, WordEncoder(tokenizer_json.value).encode, end)
+        yield from _chunks(batches, key, text, load_encoder(tokenizer_json.value, added=True), end)
 
     (df.select(F.col(key).cast("long").alias(key), text).repartitionByRange(F.col(key)).sortWithinPartitions(key)
      .mapInArrow(run, CHUNK_SCHEMA).write.mode("errorifexists").parquet(path))
