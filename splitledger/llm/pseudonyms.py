@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 ROUNDS = 8
+BLOCK = 64  # characters permuted together
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), dt.date(2100, 1, 1).toordinal() - dt.date(1900, 1, 1).toordinal()
 
@@ -41,9 +42,17 @@ def permute_characters(text: str, key: bytes, kind: str, alphabets: Sequence[str
     """Permute a text among all that have the same kind of character at each place.
 
     Without ``alphabets``, digits stay digits and letters keep their case;
-    every other character stays as it is.
+    every other character stays as it is.  A long text is permuted in blocks,
+    each in a way that depends on all before it.
     """
     alphabets = alphabets or [next((a for a in (DIGITS, UPPER, LOWER) if c in a), c) for c in text]
+    if len(text) > BLOCK:
+        out, before = [], hashlib.sha256(kind.encode())
+        for at in range(0, len(text), BLOCK):
+            part = text[at:at + BLOCK]
+            out.append(permute_characters(part, key, f"{kind}:{before.hexdigest() if at else ''}", alphabets[at:at + BLOCK]))
+            before.update(part.encode())
+        return "".join(out)
     value, size = 0, 1
     for c, alphabet in zip(text, alphabets, strict=True):
         value, size = value * len(alphabet) + alphabet.index(c), size * len(alphabet)
@@ -153,7 +162,7 @@ def _secret(text: str, key: bytes) -> str | None:
 
 # What may be a value of each kind, tried in this order, and what replaces it.
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
-    "email": (r"[A-Za-z0-9][\w.%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
+    "email": (r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),  # and the name before it, see _places
     "access_key": (r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b", _access_key),
     "secret": (r"\b(?i:password|passwd|pwd|secret|token|api_?key)\s*[=:]\s*[\"']?[\w+/-]{8,}", _secret),
     "bank": (r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _bank),
@@ -169,6 +178,24 @@ _NEEDED = {"email": re.compile("@"), "access_key": re.compile("A[KS]IA"), "secre
 _DIGIT = re.compile("[0-9]")
 
 
+_NAME_MARKS = "_.%+-"  # with letters and digits, what may stand before an email's @
+
+
+def _places(kind: str, pattern: re.Pattern, text: str) -> Iterator[tuple[int, int]]:
+    """Where values of a kind may stand."""
+    before = 0
+    for match in pattern.finditer(text):
+        start, end = match.span()
+        if kind == "email":  # read the name backwards from the @, so that long runs of letters are read once
+            head = text[before:start]
+            name = head[len(head.rstrip(DIGITS + UPPER + LOWER + _NAME_MARKS)):].lstrip(_NAME_MARKS)
+            before = end if name else start + 1
+            if not name:
+                continue
+            start -= len(name)
+        yield start, end
+
+
 def pseudonymize(text: str, key: bytes) -> tuple[str, list[str]]:
     """The text with pseudonyms, and the kinds of the replaced values in order of place.
 
@@ -178,16 +205,20 @@ def pseudonymize(text: str, key: bytes) -> tuple[str, list[str]]:
     for kind, (pattern, new) in _PATTERNS.items():
         if not _NEEDED.get(kind, _DIGIT).search(text):
             continue
-        for match in pattern.finditer(text):
-            if all(match.end() <= start or end <= match.start() for start, end, *_ in found):
-                value = new(match[0], key)
+        more, at = [], 0
+        for start, end in _places(kind, pattern, text):
+            while at < len(found) and found[at][1] <= start:
+                at += 1
+            if at == len(found) or end <= found[at][0]:
+                value = new(text[start:end], key)
                 if value is not None:
-                    found.append((*match.span(), value, kind))
+                    more.append((start, end, value, kind))
+        found = sorted(found + more)
     out, at = [], 0
-    for start, end, value, _ in sorted(found):
+    for start, end, value, _ in found:
         out += [text[at:start], value]
         at = end
-    return "".join([*out, text[at:]]), [kind for *_, kind in sorted(found)]
+    return "".join([*out, text[at:]]), [kind for *_, kind in found]
 
 
 def replace_personal_data(df: DataFrame, key: str, text: str = "text", kinds: str = "replaced") -> DataFrame:
