@@ -1,7 +1,7 @@
 """Main text of web pages.
 
 A page is cut into blocks at block-level tags; menus, footers, forms, comments
-and the like are left out.  A first pass labels the others by length, link
+and the like are left out, unless they are only so named and hold the whole text.  A first pass labels the others by length, link
 density and the share of stop words, and standing in an article counts in a
 block's favour.  Where no list of stop words fits the page's language, length
 and link density decide.  A second pass judges runs of short and doubtful
@@ -56,6 +56,7 @@ class Block(NamedTuple):
     linked: int  # characters inside links
     place: str  # "in" an article, "out" of the main text, or "" where the page doesn't say
     heading: bool
+    notices: tuple[int, ...] = ()  # elements around it whose names speak of menus, comments and the like
 
 
 def blocks_of(page: str) -> list[Block]:
@@ -64,12 +65,14 @@ def blocks_of(page: str) -> list[Block]:
     parts: list[str] = []
     links: list[str] = []
     inside, left_out, depth, anchor, heading = 0, "", 0, False, False
+    groups: list[tuple[str, int]] = []  # open elements, with a number if they are named like a notice
+    named = 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             linked = len(" ".join(html.unescape("".join(links)).split()))
-            out.append(Block(text, linked, "out" if left_out else "in" if inside else "", heading))
+            out.append(Block(text, linked, "out" if left_out else "in" if inside else "", heading, tuple(n for _, n in groups if n)))
         parts.clear()
         links.clear()
 
@@ -103,14 +106,43 @@ def blocks_of(page: str) -> list[Block]:
                 continue
         if name in INSIDE:
             inside = max(0, inside + (-1 if tag[2] else 1))
-        if not tag[2] and (name in OUTSIDE or name == "header" and not inside
-                           or name in GROUPS and tag[4] != ">" and (_NOTICE.search(tag[4]) or _HIDDEN.search(tag[4]))):
+        if not tag[2] and (name in OUTSIDE or name == "header" and not inside or name in GROUPS and tag[4] != ">" and _HIDDEN.search(tag[4])):
             left_out, depth, anchor = name, 1, False
+        elif name in GROUPS or name in INSIDE:
+            if groups and groups[-1][0] == "p":  # any block ends a paragraph
+                groups.pop()
+            if not tag[2]:
+                notice = name in GROUPS and tag[4] != ">" and _NOTICE.search(tag[4]) is not None
+                named += notice
+                groups.append((name, named if notice else 0))
+            elif any(name == g for g, _ in groups):
+                while groups.pop()[0] != name:
+                    pass
     parts.append(page[at:])
     close()
     return out
 
 
+def _without_notices(blocks: list[Block]) -> list[Block]:
+    """Leave out what stands in elements named like menus, comments, adverts or other notices.
+
+    Such a name may also belong to a wrapper of the whole text, as in
+    ``has-sidebar``: an element outside of which the page holds no article and
+    hardly any text counts as a wrapper, and only what it contains is judged.
+    """
+    prose = [len(b.text) if b.linked <= MAX_LINK_DENSITY * len(b.text) and len(b.text) >= SHORT else 0 for b in blocks]
+    sizes: dict[int, int] = {}
+    for block, size in zip(blocks, prose, strict=True):
+        for notice in block.notices:
+            sizes[notice] = sizes.get(notice, 0) + size
+    wrappers: set[int] = set()
+    for notice in sorted(sizes):  # outer elements first
+        outside = [(b, size) for b, size in zip(blocks, prose, strict=True) if notice not in b.notices and wrappers.issuperset(b.notices)]
+        if sizes[notice] > (rest := sum(size for _, size in outside)) and rest < LONG and all(b.place != "in" for b, _ in outside):
+            wrappers.add(notice)
+    return [b for b in blocks if wrappers.issuperset(b.notices)]
+
+
 def _stop_words(text: str) -> tuple[int, int]:
     """How many of the text's words are stop words, and how many words it has."""
     words = text.lower().split()
@@ -121,8 +153,8 @@ def _first_pass(block: Block, share: float) -> str:
     size, inside = len(block.text), block.place == "in"
     if inside and block.linked > MAX_LINK_DENSITY_INSIDE * size:
         return "bad" if size < SHORT and not block.heading else "near"
-    if not inside and (block.linked > MAX_LINK_DENSITY * size or "©" in block.text):
-        return "bad"
+    if not inside and (block.linked > MAX_LINK_DENSITY * size or "©" in block.text[:size if size < SHORT else 1]):
+        return "bad"  # a line of rights, not a paragraph that mentions them
     if size < SHORT:
         return "near" if inside else "short"
     # Standing in an article lifts a block by one step.
@@ -153,7 +185,7 @@ def _second_pass(blocks: list[Block], labels: list[str], counts: list[tuple[int,
 
 def main_text(page: str | None) -> str:
     """The blocks of the main text, joined by line ends; empty if there are none."""
-    blocks = [b for b in blocks_of(page or "") if b.place != "out"]
+    blocks = _without_notices([b for b in blocks_of(page or "") if b.place != "out"])
     counts = [_stop_words(b.text) for b in blocks]
     prose = [c for b, c in zip(blocks, counts, strict=True) if len(b.text) >= SHORT and b.linked <= MAX_LINK_DENSITY * len(b.text)]
     # If the longer blocks together have too few stop words, the lists lack the page's language.
