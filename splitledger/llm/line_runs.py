@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -112,9 +113,26 @@ def drop_repeated_runs(df: DataFrame, key: str = "doc_id", text: str = "text", m
         marks = F.broadcast(marks)
     own = df.drop(removed)
     joined = own.join(marks, own[key].cast("long").eqNullSafe(marks["_doc"]) & (F.xxhash64(own[text]) == marks["_body"]), "left")
-    split = F.split(F.col(text), "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("_lines"))
-    parts = F.when(F.col("_lines").isNotNull(), split)
-    new = F.when(F.col("_lines").isNull(), F.col(text)).otherwise(F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n"))
-    return joined.select(*[new.alias(text) if c == text else F.col(f"`{c}`") for c in own.columns],
-                         F.coalesce(F.size("_lines"), F.lit(0)).alias(removed))
+    joined = joined.select(*[F.col(f"`{c}`") for c in own.columns], F.col("_lines").alias(removed))
+    return joined.mapInArrow(lambda batches: _delete_lines(batches, text, removed), ", ".join(
+        [*(f"`{f.name}` {f.dataType.simpleString()}" for f in own.schema), f"`{removed}` int"]))
+
+
+def _delete_lines(batches: Iterator[pa.RecordBatch], text: str, lines: str) -> Iterator[pa.RecordBatch]:
+    """Take the listed lines out of the texts, and put their number in place of the list."""
+    for whole in batches:
+        for at in range(0, whole.num_rows, 1000):
+            batch = whole.slice(at, 1000)
+            marks, texts = batch.column(lines), batch.column(text)
+            marked = np.flatnonzero(marks.is_valid().to_numpy(zero_copy_only=False))
+            if len(marked):
+                new = texts.to_pylist()
+                for i in marked.tolist():
+                    parts = np.array(new[i].split("\n"), object)
+                    keep = np.ones(len(parts), bool)
+                    keep[marks[i].values.to_numpy()] = False
+                    new[i] = "\n".join(parts[keep])
+                texts = pa.array(new, texts.type)
+            sizes = pc.fill_null(pc.list_value_length(marks), 0).cast(pa.int32())
+            yield pa.RecordBatch.from_arrays([*(texts if n == text else batch.column(n) for n in batch.schema.names[:-1]), sizes],
+                                             names=batch.schema.names)
