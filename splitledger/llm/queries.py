@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,9 +45,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with personal data replaced; the secret is PSEUDONYM_KEY, which only trials may leave unset."""
+    """Every document with personal data replaced.
+
+    The secret is PSEUDONYM_KEY.  Without it this run makes one of its own, so its pseudonyms match no other run's.
+    """
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return replace_personal_data(docs, os.environ.get("PSEUDONYM_KEY", "trial"))
+    return replace_personal_data(docs, os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(16))
 
 
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:

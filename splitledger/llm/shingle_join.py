@@ -34,6 +34,7 @@ from splitledger.session import materialize
 
 BUCKET_SHINGLES = 3_000_000  # shingles that one bucket holds on average
 TILE_SETS = 2_000  # sets that are searched together, twice as many for a pair of tiles
+MOST_NAMES = 1_000_000  # dealt sets that a task remembers before it starts afresh
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -87,11 +88,18 @@ def _deal(docs: DataFrame, size: int, buckets: int) -> DataFrame:
     """Every set's shingles by bucket: set names, shingles of each, and five bytes of every shingle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        dealt: set[int] = set()  # a task need not deal the copies of a set again
         for batch in batches:
             for words in words_of(batch.column("text")):
-                sets = list(_sets(words, size))
+                fresh = {name: s for s in _sets(words, size) if (name := _name(s)) not in dealt and len(s)}
+                if len(dealt) > MOST_NAMES:
+                    dealt.clear()
+                dealt.update(fresh)
+                if not fresh:
+                    continue
+                sets = list(fresh.values())
                 counts = np.array([len(s) for s in sets])
-                names = np.array([_name(s) for s in sets], np.int64)
+                names = np.array(list(fresh), np.int64)
                 shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), counts)
                 bucket = (shingles >> np.uint64(40)) % np.uint64(buckets)
                 order = np.argsort(bucket, kind="stable")
@@ -110,30 +118,44 @@ def _deal(docs: DataFrame, size: int, buckets: int) -> DataFrame:
     return docs.mapInArrow(run, "bucket int, names binary, counts binary, tails binary")
 
 
+def _shared_counts(tails: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many shingles (five bytes each) every owner shares with another one, for owners that share any.
+
+    A shingle and its owner are sorted as one 64-bit number, which holds 24
+    bits of the owner; if owners need more, shingles are taken in several turns.
+    """
+    width = max(24, int(owners.max(initial=0)).bit_length())
+    turns = width - 24
+    shared = np.zeros(int(owners.max(initial=0)) + 1, np.int64)
+    for turn in range(1 << turns):
+        mine = slice(None) if not turns else tails[:, 0] & ((1 << turns) - 1) == turn
+        keys = np.zeros((len(owners[mine]), 8), np.uint8)
+        keys[:, :5] = tails[mine]
+        keys = keys.view(np.uint64).reshape(-1)
+        keys >>= np.uint64(turns)
+        keys <<= np.uint64(width)
+        keys |= owners[mine]
+        keys.sort()
+        new = np.ones(len(keys), bool)  # documents with equal sets count once
+        new[1:] = keys[1:] != keys[:-1]
+        keys = keys[new]
+        same = np.zeros(len(keys) + 1, bool)
+        same[1:-1] = keys[1:] >> np.uint64(width) == keys[:-1] >> np.uint64(width)
+        several = keys[same[1:] | same[:-1]] & np.uint64((1 << width) - 1)
+        shared += np.bincount(several.astype(np.int64), minlength=len(shared))
+    held = np.flatnonzero(shared)
+    return held, shared[held]
+
+
 def _shared_in_bucket(table: pa.Table, parts: int) -> pa.Table:
     """How many shingles of this bucket each set has in common with some other set, packed by part of the names."""
     joined = {c: np.frombuffer(b"".join(table.column(c).to_pylist()), t)
               for c, t in (("names", np.int64), ("counts", np.uint32), ("tails", np.uint8))}
-    names = np.repeat(joined["names"], joined["counts"])
-    shingles = np.zeros((len(names), 8), np.uint8)
-    shingles[:, :5] = joined["tails"].reshape(-1, 5)
-    shingles = shingles.view(np.uint64).reshape(-1)
-    order = np.argsort(shingles, kind="stable")
-    shingles, names = shingles[order], names[order]
-    first = np.concatenate([[True], shingles[1:] != shingles[:-1]])
-    sizes = np.diff(np.append(np.flatnonzero(first), len(first)))
-    several = np.repeat(sizes > 1, sizes)
-    shingles, names = shingles[several], names[several]
-    order = np.lexsort((names, shingles))
-    shingles, names = shingles[order], names[order]
-    new = np.ones(len(names), bool)  # documents with equal sets count once
-    new[1:] = (shingles[1:] != shingles[:-1]) | (names[1:] != names[:-1])
-    shingles, names = shingles[new], names[new]
-    starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]])) if len(names) else np.zeros(0, np.int64)
-    sizes = np.diff(np.append(starts, len(names)))
-    held, count = np.unique(names[np.repeat(sizes > 1, sizes)], return_counts=True)
+    every, which = np.unique(joined["names"], return_inverse=True)
+    held, count = _shared_counts(joined["tails"].reshape(-1, 5), np.repeat(which.astype(np.uint32), joined["counts"]))
+    held, count = every[held], count.astype(np.uint32)
     order = np.argsort(held % parts, kind="stable")
-    held, count = held[order], count[order].astype(np.uint32)
+    held, count = held[order], count[order]
     edges = np.searchsorted(held % parts, np.arange(parts + 1))
     full = np.flatnonzero(np.diff(edges))
     packed = {c: [x[edges[i]:edges[i + 1]].tobytes() for i in full.tolist()] for c, x in (("names", held), ("counts", count))}
