@@ -23,6 +23,7 @@ from splitledger.session import materialize, run_dir
 
 END_OF_DOCUMENT = 2
 LEAST_TOXIC = 0.7
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def tokenizer_path(name: str) -> str:
@@ -31,6 +32,9 @@ def tokenizer_path(name: str) -> str:
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder.  As its texts may be long, tasks get a thousand rows at a time, unless the session says otherwise."""
+    if spark.conf.get(BATCH_ROWS) == "10000":  # Spark's default
+        spark.conf.set(BATCH_ROWS, "1000")
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
