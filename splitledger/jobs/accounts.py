@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from splitledger.functions import pay_date
 from splitledger.jobs.core import assert_payout_checks
 from splitledger.params import DEFAULT_PARAMS, RunParams
-from splitledger.plans import payroll, settlement, statements
+from splitledger.plans import payroll, settlement, statements, summaries
 from splitledger.plans.commission import commission
 from splitledger.plans.models import Models
 from splitledger.plans.staging import stage_form_activity
@@ -71,3 +71,10 @@ def annual_earnings_statement(spark: SparkSession, source_dir: str, params: RunP
     bonuses = payroll.bonus_entries(payroll.threshold_bonus(paid, m.config_bonus), activity).select(
         "recruiter_name", pay_date(F.col("entry_date")).alias("date_paid"), "amount")
     return statements.annual_earnings(settlement.pay_runs(paid, m.config_draw), secondary, bonuses)
+
+
+def recruiter_trailing_year(spark: SparkSession, source_dir: str, params: RunParams = DEFAULT_PARAMS,
+                            warehouse: str | None = None) -> DataFrame:
+    """Distinct candidates and typical fees of each recruiter's trailing twelve months, from stored monthly summaries."""
+    monthly = summaries.monthly_summaries(Models(spark, source_dir, params).history)
+    return summaries.trailing_figures(_store(monthly, warehouse, "monthly_summaries"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitledger.params import DEFAULT_PARAMS, RunParams
-from splitledger.plans import audits, entities, invoices, payments, payroll, predictions, reports
+from splitledger.plans import audits, config_checks, entities, invoices, names, payments, payroll, predictions, reports
 from splitledger.plans.models import Models
 from splitledger.plans.staging import stage_form_activity
 
@@ -87,6 +87,19 @@ def null_profile(spark: SparkSession, source_dir: str, params: RunParams = DEFAU
     return audits.null_profile({name: src.read(name) for name in RAW_SCHEMAS})
 
 
+def resolve_recruiter_names(spark: SparkSession, source_dir: str, params: RunParams = DEFAULT_PARAMS, max_distance: int = 2) -> DataFrame:
+    """Configured recruiters nearest to every name that matches none."""
+    src = _m(spark, source_dir, params).src
+    roster = src.config_commission_relationship.select(F.col("primary_employee__name").alias("name"))
+    return names.suggest_names(names.used_names(src.form_response, src.form_payment, src.form_activity), roster, max_distance)
+
+
+def validate_configuration(spark: SparkSession, source_dir: str, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
+    """Configuration rows that could pay a recruiter wrongly, with their issues."""
+    src = _m(spark, source_dir, params).src
+    return config_checks.validate_configuration(src.config_commission_relationship, src.config_commission, src.config_bonus, src.config_draw)
+
+
 # commission reports
 def cross_year_credits(spark: SparkSession, source_dir: str, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
     """Commission rows dated outside the reporting year."""

@@ -25,7 +25,8 @@ CORE = ["stage_form_response", "stage_form_activity", "stage_form_payment", "inv
         "invoice_detail_deduped", "validate_submissions", "duplicate_submissions", "repeated_payment_rows",
         "recruiter_name_variants", "client_name_clusters", "config_as_of_lookup", "tiered_commission",
         "commission_hold_dates", "threshold_bonus", "activity_bonus", "submission_edit_history",
-        "payout_history_by_year", "commission_liability", "credit_adjustment_journal", "fee_to_credit_bridge"]
+        "payout_history_by_year", "commission_liability", "credit_adjustment_journal", "fee_to_credit_bridge",
+        "validate_configuration"]
 
 
 @pytest.mark.parametrize("name", CORE)
