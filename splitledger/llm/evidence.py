@@ -15,6 +15,7 @@ import pyarrow as pa
 from splitledger.llm.words import LETTERS_ONLY, Words, buffer_of, mix, words_of
 
 BUCKETS = 1 << 18
+SEGMENT = 1 << 19  # bytes of text looked at together
 _KINDS = np.zeros((5, 256), np.uint8)
 _KINDS[0, 65:91] = 1
 _KINDS[1, 48:58] = 1
@@ -53,7 +54,7 @@ def features_of(texts: pa.Array, used: np.ndarray | None = None) -> Features:
     n = len(texts)
     shapes = np.zeros((n, SHAPES))
     buckets, sizes = [], np.zeros(n, np.int64)
-    for words in words_of(texts, LETTERS_ONLY):
+    for words in words_of(texts, LETTERS_ONLY, SEGMENT):
         docs = len(words.bounds) - 1
         count = np.diff(words.bounds)
         owner = np.repeat(np.arange(docs), count)

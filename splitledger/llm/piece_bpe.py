@@ -165,10 +165,11 @@ def _schema(df: DataFrame, drop: str, column: str) -> str:
                       column])
 
 
-def encode_pieces(df: DataFrame, model_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode_pieces(df: DataFrame, model_file: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """Replace the text column by the ids that the model gives for the whole text.
 
-    A null or empty text has no ids.  Other columns stay as they are; a column
+    With ``decoded``, a last column of this name holds what the ids decode to;
+    doing both at once saves a second pass.  A null or empty text has no ids.  Other columns stay as they are; a column
     that already has the name of the new one is replaced.  Repeated rows are
     encoded alike, and a table without rows gives one without rows.
     """
@@ -182,8 +183,15 @@ def encode_pieces(df: DataFrame, model_file: str, text: str = "text", ids: str =
                 packed = [encoder.encode(t.as_py() or "") for t in batch.column(text)]
                 ends = np.cumsum([0, *map(len, packed)]) // 4
                 values = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
-                yield _with_column(batch, text, ids, values)
-
+                encoded = _with_column(batch, text, ids, values)
+                if decoded:
+                    back = [decode_ids(vocabulary.value.texts, np.frombuffer(p, np.int32).tolist()) for p in packed]
+                    encoded = _with_column(encoded, decoded, decoded, pa.array(back, pa.string()))
+                yield encoded
+
+    if decoded:
+        df = df.drop(decoded) if decoded != text else df
+        return df.mapInArrow(run, _schema(df, text, f"{ids} array<int>") + f", {decoded} string")
     return df.mapInArrow(run, _schema(df, text, f"{ids} array<int>"))
 
 

@@ -101,7 +101,7 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def piece_digests(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Encode and decode whole texts; one digest row per document, with ``keep`` of "ids" and "decoded"."""
     model = tokenizer_path("piece_bpe_32k.model")
-    decoded = piece_bpe.decode_pieces(piece_bpe.encode_pieces(docs, model), model)
+    decoded = piece_bpe.encode_pieces(docs, model, decoded="decoded")
     return decoded.select("doc_id", *keep, F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))

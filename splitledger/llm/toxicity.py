@@ -35,6 +35,7 @@ TAIL = (0.8, 0.98)  # quantiles of harmless texts that the extreme-value law is
 STEM_BYTES = (3, 4, 5, 6, 7, 8)
 COPY_WORDS = 4  # shingle size of the sketch that tells copies
 SLOTS = 1 << 21
+SEGMENT = 1 << 19  # bytes of text looked at together
 STEM_COUNTS = ("toxic_texts", "other_texts", "toxic_times", "other_times")
 
 
@@ -122,7 +123,7 @@ class Scan(NamedTuple):
 def scan_texts(column: pa.Array, model: ToxicityModel) -> Iterator[Scan]:
     """Scan whole texts; stretches of words without evidence of toxicity count as one step each."""
     data, offsets = buffer_of(column)
-    for words in words_of(column, LETTERS_ONLY):
+    for words in words_of(column, LETTERS_ONLY, SEGMENT):
         scores = word_scores(words, data, model).astype(np.float64)
         sums = np.concatenate([[0.0], np.cumsum(scores)])
         hits = np.flatnonzero(scores > 0)

@@ -38,6 +38,7 @@ class Words(NamedTuple):
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     if not _POWERS or len(_POWERS["up"]) < n:
+        n = 1 << max(n - 1, 1).bit_length()
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
             steps = np.full(n, base, np.uint64)
             steps[0] = 1
@@ -81,16 +82,16 @@ def _hash(data: np.ndarray, lo: int, hi: int, breaks: np.ndarray,
     opens[inner] = dark[inner]
     closes[inner - 1] = dark[inner - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    up, down = _powers(max(len(part), SEGMENT))
+    up, down = _powers(len(part))
     sums = np.zeros(len(part) + 1, np.uint64)
     np.cumsum(_SYMBOL[part] * up[:len(part)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts]), starts + lo, ends + lo
 
 
-def _segments(data: np.ndarray, lo: int, hi: int) -> Iterator[tuple[int, int]]:
+def _segments(data: np.ndarray, lo: int, hi: int, segment: int) -> Iterator[tuple[int, int]]:
     """Cut one long text after white space, so that no word is cut."""
-    while hi - lo > SEGMENT:
-        reach = SEGMENT
+    while hi - lo > segment:
+        reach = segment
         while not len(white := np.flatnonzero(_WHITE[data[lo:min(hi, lo + reach)]])) and lo + reach < hi:
             reach *= 2
         cut = lo + int(white[-1]) + 1 if len(white) else hi
@@ -100,19 +101,20 @@ def _segments(data: np.ndarray, lo: int, hi: int) -> Iterator[tuple[int, int]]:
         yield lo, hi
 
 
-def words_of(column: pa.Array, gaps: np.ndarray = _WHITE) -> Iterator[Words]:
+def words_of(column: pa.Array, gaps: np.ndarray = _WHITE, segment: int = SEGMENT) -> Iterator[Words]:
     """Words of a string column, for groups of short texts or one long text at a time.
 
     ``gaps`` tells for every byte whether it separates words; white space always does.
+    Smaller segments take less memory.
     """
     data, offsets = buffer_of(column)
     first, n = 0, len(offsets) - 1
     while first < n:
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SEGMENT, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + segment, "right")) - 1)
         last = min(last, n)
         lo, hi = int(offsets[first]), int(offsets[last])
         breaks = offsets[first:last + 1]
-        parts = [_hash(data, a, b, breaks, gaps) for a, b in (_segments(data, lo, hi) if last == first + 1 else [(lo, hi)])
+        parts = [_hash(data, a, b, breaks, gaps) for a, b in (_segments(data, lo, hi, segment) if last == first + 1 else [(lo, hi)])
                  if b > a]
         hashes, starts, ends = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (
             np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
