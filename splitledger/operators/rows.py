@@ -40,11 +40,11 @@ def range_sorted(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
 
 
 def number_rows(df: DataFrame, order_by: Sequence[str], out: str = "source_row_number", weight: str | None = None,
-                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                single_task_rows: int | None = None) -> DataFrame:
     """Dense numbers 1..n in ``order_by`` order, without a one-partition window over many rows.
 
     A window with an order and no partition sends every row to one task, which
-    is only done for ``single_task_rows`` at most.  More rows are sorted by
+    is only done for ``single_task_rows`` (``SINGLE_TASK_ROWS``) at most.  More rows are sorted by
     ranges and written once; a prefix sum over the parts' sizes (one row per
     part) then shifts the numbers within each part.  The result depends only
     on the data, not on files or partitions.  Rows equal in every order column
@@ -55,7 +55,8 @@ def number_rows(df: DataFrame, order_by: Sequence[str], out: str = "source_row_n
     of a list column without exploding it first.
     """
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    if df.limit(single_task_rows + 1).count() <= single_task_rows:
+    most = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
+    if df.limit(most + 1).count() <= most:
         through = F.sum(w).over(Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
                                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         return df.withColumn(out, (through - w + 1).cast("long"))

@@ -1,6 +1,7 @@
 """Physical-plan properties the pipelines rely on at scale."""
 
 from splitledger.jobs import core, reports
+from splitledger.operators import rows
 
 
 def _plan(df) -> str:
@@ -12,14 +13,15 @@ def _single_partition_children(plan: str) -> list[str]:
     return [lines[i + 1] for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
 
 
-def test_no_python_udf_and_only_bounded_single_partition_steps(spark, sf001):
+def test_no_python_udf_and_only_bounded_single_partition_steps(spark, sf001, monkeypatch):
+    monkeypatch.setattr(rows, "SINGLE_TASK_ROWS", 100)  # plans as for tables too large for one task
     for df in (core.stage_form_response(spark, sf001), core.commission(spark, sf001),
                core.invoice_detail(spark, sf001), core.stage_form_activity(spark, sf001)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-        # The only one-partition steps are the prefix sums over per-bucket counts.
+        # The only one-partition steps are the prefix sums over the sizes of sorted parts.
         for child in _single_partition_children(plan):
-            assert "_bucket" in child, child
+            assert "_part" in child, child
 
 
 def test_year_filter_stays_above_the_deduplication(spark, sf001):
