@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from splitledger.llm.words import buffer_of
 
 Q = 12  # from 8 to 16
+SHORT_Q = 8  # for items that Q-grams are too long for
 EDIT_RATE = 0.06
 BLOCK_BYTES = 4 << 20  # benchmark text indexed and broadcast at a time
 SEGMENT = 1 << 21  # document bytes searched at a time
@@ -43,33 +44,40 @@ class Index(NamedTuple):
     codes: np.ndarray
     owners: np.ndarray
     places: np.ndarray
+    q: int
 
 
-def gram_codes(data: np.ndarray) -> np.ndarray:
-    """A 32-bit hash of the Q bytes from each place on."""
+def gram_codes(data: np.ndarray, q: int) -> np.ndarray:
+    """A 32-bit hash of the q bytes from each place on."""
     code = (data.astype(np.uint32) + np.uint32(1)) * np.uint32(0x85EBCA6B)
     size = 1
     while size < 8:
         code = (code[:-size] * np.uint32(pow(0x9E3779B1, size, 2**32)) + code[size:]) if len(code) > size else code[:0]
         code ^= code >> np.uint32(15)
         size *= 2
-    code = code[:len(code) - (Q - 8)] * np.uint32(0x27D4EB2F) + code[Q - 8:]  # two overlapping halves
+    code = code[:max(0, len(code) - (q - 8))] * np.uint32(0x27D4EB2F) + code[q - 8:]  # two overlapping halves
     return (code ^ code >> np.uint32(16)) * np.uint32(0xC2B2AE35)
 
 
-def build_index(items: list[tuple[int, str]], edit_rate: float) -> Index:
-    """Index items; those shorter than a q-gram can't be searched and are left out."""
+def build_indexes(items: list[tuple[int, str]], edit_rate: float) -> list[Index]:
+    """Index items by Q-grams, and by SHORT_Q-grams those whose edits may leave no Q-gram whole."""
     texts = [(i, _FOLD[np.frombuffer(t.strip().encode("utf-8", "replace"), np.uint8)]) for i, t in items]
-    texts = [(i, t) for i, t in texts if len(t) >= Q]
+    fits = [len(t) >= Q * (1 + int(len(t) * edit_rate)) for _, t in texts]
+    long = [t for t, fit in zip(texts, fits, strict=True) if fit]
+    short = [t for t, fit in zip(texts, fits, strict=True) if not fit and len(t[1]) >= SHORT_Q]
+    return [_index(some, edit_rate, q) for some, q in ((long, Q), (short, SHORT_Q)) if some]
+
+
+def _index(texts: list[tuple[int, np.ndarray]], edit_rate: float, q: int) -> Index:
     sizes = np.array([len(t) for _, t in texts], np.int64)
-    budgets = np.minimum((sizes * edit_rate).astype(np.int64), (sizes - Q) // Q)
-    codes = [gram_codes(t) for _, t in texts]
+    budgets = np.minimum((sizes * edit_rate).astype(np.int64), (sizes - q) // q)
+    codes = [gram_codes(t, q) for _, t in texts]
     owners = np.repeat(np.arange(len(texts)), [len(c) for c in codes])
-    places = np.concatenate([np.arange(len(c)) for c in codes] or [np.zeros(0, np.int64)])
-    every = np.concatenate(codes or [np.zeros(0, np.uint32)])
+    places = np.concatenate([np.arange(len(c)) for c in codes])
+    every = np.concatenate(codes)
     order = np.argsort(every, kind="stable")
     return Index(np.array([i for i, _ in texts], np.int64), [t for _, t in texts], budgets,
-                 sizes - Q + 1 - budgets * Q, every[order], owners[order], places[order])
+                 sizes - q + 1 - budgets * q, every[order], owners[order], places[order], q)
 
 
 def align(item: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, int, int] | None:
@@ -101,7 +109,7 @@ def align(item: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, int,
 def _regions(data: np.ndarray, index: Index, filter_: np.ndarray, lo: int, hi: int,
              reach: int) -> list[tuple[int, int, int, int]]:
     """Item, first diagonal, and first and last place of the shared q-grams of every band that reaches the bound."""
-    codes = gram_codes(_FOLD[data[lo:hi]])
+    codes = gram_codes(_FOLD[data[lo:hi]], index.q)
     shared = filter_[codes >> np.uint32(32 - _FILTER_BITS)]
     at, total = np.flatnonzero(shared), np.concatenate([[0], np.cumsum(shared, dtype=np.int32)])
     near = total[np.minimum(at + reach, len(shared))] - total[np.maximum(at - reach, 0)]
@@ -140,9 +148,7 @@ def _regions(data: np.ndarray, index: Index, filter_: np.ndarray, lo: int, hi: i
 def matches_in(texts: pa.Array, index: Index, filter_: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
     """Text number, item number, byte span and edits of the best occurrence of each item in each text."""
     data, offsets = buffer_of(texts)
-    if not index.items:
-        return
-    reach = max((len(t) + 2 * int(b) + Q for t, b in zip(index.items, index.budgets, strict=True)), default=0)
+    reach = max(len(t) + 2 * int(b) + index.q for t, b in zip(index.items, index.budgets, strict=True))
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
     for lo in range(int(offsets[0]), int(offsets[-1]), SEGMENT):
         for item, start, low, high in _regions(data, index, filter_, lo, min(lo + SEGMENT + reach, int(offsets[-1])), reach):
@@ -178,7 +184,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "d
 
     An occurrence may differ by ``edit_rate`` edits per character; the best one
     is given, as a span of bytes of the document's UTF-8 text.  Null and empty
-    texts match nothing, nor do items of fewer than Q bytes.  Rows with equal
+    texts match nothing, nor do items of fewer than SHORT_Q bytes, which are a
+    word or two that any text may hold.  Rows with equal
     keys each give their own matches; a null key stays null.  The benchmark is
     the query set: it is searched in blocks of bounded size, one pass over the
     documents for each block.
@@ -186,18 +193,19 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "d
     spark = docs.sparkSession
     found = spark.createDataFrame([], MATCHES)
     for n, block in enumerate(_blocks(benchmark, item, item_text)):
-        shared = spark.sparkContext.broadcast(build_index(block, edit_rate))
+        shared = spark.sparkContext.broadcast(build_indexes(block, edit_rate))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            index = shared.value
-            filter_ = np.zeros(1 << _FILTER_BITS, bool)
-            filter_[index.codes >> np.uint32(32 - _FILTER_BITS)] = True
+            filters = [np.zeros(1 << _FILTER_BITS, bool) for _ in shared.value]
+            for index, filter_ in zip(shared.value, filters, strict=True):
+                filter_[index.codes >> np.uint32(32 - _FILTER_BITS)] = True
             for batch in batches:
-                rows = list(matches_in(batch.column(1), index, filter_))
-                doc, which, start, end, edits = (np.array(x, np.int64) for x in zip(*rows, strict=True)) if rows else [np.zeros(0, np.int64)] * 5
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(doc)), pa.array(index.ids[which]), pa.array(start), pa.array(end),
-                     pa.array(edits.astype(np.int32))], names=["doc_id", "item_id", "start", "end", "edits"])
+                for index, filter_ in zip(shared.value, filters, strict=True):
+                    rows = list(matches_in(batch.column(1), index, filter_))
+                    doc, which, start, end, edits = (np.array(x, np.int64) for x in zip(*rows, strict=True)) if rows else [np.zeros(0, np.int64)] * 5
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(doc)), pa.array(index.ids[which]), pa.array(start), pa.array(end),
+                         pa.array(edits.astype(np.int32))], names=["doc_id", "item_id", "start", "end", "edits"])
 
         part = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, MATCHES)
         found = part if n == 0 else found.unionByName(part)
