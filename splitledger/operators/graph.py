@@ -69,3 +69,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = current.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
     return (nodes.join(labels, "node", "left")
             .select("node", F.least(F.coalesce("component", "node"), F.col("node")).alias("component")))
+
+
+def add_edges(stored: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(node, component)`` of all nodes whose component new edges change, new nodes included.
+
+    ``stored`` holds ``(node, component)`` as ``connected_components`` gives it.
+    Only the components that new edges touch are searched, each as one node, so
+    the work of the rounds follows the new edges and not the stored graph.
+    """
+    ends = edges.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    known = stored.select("node", F.col("component").alias("_stored"))
+    placed = materialize(ends.join(known, "node", "left").select(
+        "node", F.coalesce("_stored", "node").alias("old"), F.col("_stored").isNull().alias("new")), "edge-ends")
+    u, v = (placed.select(F.col("node").alias(end), F.col("old").alias(f"_{end}")) for end in "uv")
+    between = edges.join(u, "u").join(v, "v").select(F.col("_u").alias("u"), F.col("_v").alias("v"))
+    merged = materialize(connected_components(placed.select(F.col("old").alias("node")).distinct(), between)
+                         .select(F.col("node").alias("old"), "component"), "merged-components")
+    moved = stored.select("node", F.col("component").alias("old")).join(merged.where("old != component"), "old")
+    return moved.select("node", "component").unionByName(placed.where("new").join(merged, "old").select("node", "component"))
