@@ -59,12 +59,23 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 def _normal(df: DataFrame, key: str, vector: str) -> DataFrame:
     """Vectors of length one, with two hashes that equal vectors share; those that link with nothing are left out."""
-    v = F.col(vector).cast("array<double>")
-    largest = F.array_max(F.transform(v, F.abs))
-    scaled = df.select(F.col(key).cast("long").alias("vec"), F.transform(v, lambda x: x / largest).alias("v"), largest.alias("largest"))
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
-    return (scaled.where((F.col("largest") > 0) & (F.col("largest") < float("inf")) & ~F.exists("v", lambda x: x.isNull() | F.isnan(x)))
-            .where("vec IS NOT NULL").withColumn("norm", norm).select("vec", F.transform("v", lambda x: x / F.col("norm")).alias("unit"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, ends = batch.column("v").flatten(), np.cumsum(batch.column("v").value_lengths().to_numpy())
+            if not len(values):
+                continue
+            starts, v = np.concatenate([[0], ends[:-1]]), values.fill_null(float("nan")).to_numpy()
+            largest = np.maximum.reduceat(np.abs(v), starts)  # NaN where a component is
+            good = np.isfinite(largest) & (largest > 0)
+            scaled = v[np.repeat(good, ends - starts)] / np.repeat(largest[good], (ends - starts)[good])
+            offsets = np.concatenate([[0], np.cumsum((ends - starts)[good])])
+            norm = np.sqrt(np.add.reduceat(scaled * scaled, offsets[:-1])) if len(scaled) else scaled
+            unit = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(scaled / np.repeat(norm, np.diff(offsets))))
+            yield pa.RecordBatch.from_arrays([batch.column("vec").filter(pa.array(good)), unit], names=["vec", "unit"])
+
+    plain = df.select(F.col(key).cast("long").alias("vec"), F.col(vector).cast("array<double>").alias("v"))
+    return (plain.where("vec IS NOT NULL AND size(v) > 0").mapInArrow(run, "vec long, unit array<double>")
             .withColumn("hash", F.xxhash64("unit")).withColumn("hash2", F.xxhash64(F.lit(1), "unit")))
 
 
@@ -128,7 +139,7 @@ def _pass_links(vectors: DataFrame, rows: int, passes: range, least: float) -> D
     home, place = F.floor(at / tile), at % tile
     spot = F.struct(home.alias("tile"), place.alias("place"))
     before = F.struct((home - 1).alias("tile"), (place + tile).alias("place"))
-    placed = number_rows(_hashed(vectors, passes), ["pass", "bits", "vec"], "at")
+    placed = number_rows(_hashed(vectors, passes), ["pass", "bits", "vec"], "at", single_task_rows=0)
     placed = placed.select("vec", "bits", F.explode(F.when((place < reach) & (home > 0), F.array(spot, before)).otherwise(F.array(spot))).alias("s"))
     spots = placed.select("vec", "bits", "s.tile", "s.place").join(vectors.select("vec", "unit"), "vec")
 
