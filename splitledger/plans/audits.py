@@ -93,17 +93,29 @@ def post_invoice_edits(raw: DataFrame) -> DataFrame:
         "submissions")
 
 
+def fingerprint(columns: list[str]):
+    """128 bits that stand for the values of ``columns``, where NULL equals only NULL.
+
+    Hashing skips NULLs, so their places are hashed too.
+    """
+    missing = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in columns])
+    return F.struct(F.xxhash64(missing, *columns), F.xxhash64(*reversed(columns), missing))
+
+
 def submission_edit_history(raw: DataFrame) -> DataFrame:
-    """Per job order: submissions, time span, exact repeats, amount and split versions."""
+    """Per job order: submissions, time span, exact repeats, amount and split versions.
+
+    Versions are told apart by 128-bit fingerprints, so that no wide row is shuffled.
+    """
     content = [c for c in raw.columns if c != "row_id"]
     amount = F.col("billing_percentage_rate") * F.col("candidate_base_salary")
     return raw.groupBy("job_order_number").agg(
         F.count(F.lit(1)).alias("submissions"),
         F.min("timestamp").alias("first_submitted"),
         F.max("timestamp").alias("last_submitted"),
-        (F.count(F.lit(1)) - F.count_distinct(F.struct(*content))).alias("exact_repeats"),
+        (F.count(F.lit(1)) - F.count_distinct(fingerprint(content))).alias("exact_repeats"),
         F.count_distinct(F.struct(amount.alias("amount"))).alias("amount_versions"),
-        F.count_distinct(F.struct(*CREDIT_COLUMNS)).alias("split_versions"))
+        F.count_distinct(fingerprint(CREDIT_COLUMNS)).alias("split_versions"))
 
 
 def hidden_good_submissions(raw: DataFrame, as_of: dt.date) -> DataFrame:

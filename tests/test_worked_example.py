@@ -7,6 +7,7 @@ import pytest
 
 from builders import d, dec, form_rows, table, ts
 from splitledger.plans.commission import commission
+from splitledger.plans.audits import submission_edit_history
 from splitledger.plans.invoices import credit_rows, invoice_detail
 from splitledger.plans.staging import stage_config_relationship, stage_form_response
 
@@ -108,3 +109,11 @@ def test_repeated_relationship_doubles_credit(spark, example):
     deduped = invoice_detail(staged, relationships, dedupe=True).collect()
     assert len(deduped) == 8
     assert {r.job_order_number for r in deduped if not r.is_valid_split} == {102}
+
+
+def test_edit_history_tells_a_share_from_the_same_share_in_another_role(spark):
+    """Submissions made up for the test: only the role of the one credited name differs."""
+    raw = form_rows(spark, [{"job_order_number": 1, "account_manager_recruiter": "Ann"}, {"job_order_number": 1, "researcher_recruiter": "Ann"},
+                            {"job_order_number": 1, "researcher_recruiter": "Ann"}, {"job_order_number": None}])
+    got = {r.job_order_number: (r.submissions, r.exact_repeats, r.amount_versions, r.split_versions) for r in submission_edit_history(raw).collect()}
+    assert got == {1: (3, 1, 1, 2), None: (1, 0, 1, 1)}
