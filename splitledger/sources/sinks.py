@@ -49,7 +49,7 @@ def publish_table(df: DataFrame, location: str, partition_by: list[str] | None =
     spark = df.sparkSession
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
     path = os.path.join(location, "_versions", version)
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -90,7 +90,7 @@ def publish_partitions(df: DataFrame, location: str, column: str, values: Sequen
     """
     spark = df.sparkSession
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").partitionBy(column).parquet(os.path.join(location, "_versions", version))
+    df.write.mode("errorifexists").option("compression", "zstd").partitionBy(column).parquet(os.path.join(location, "_versions", version))
     written = spark.read.schema(df.schema).parquet(os.path.join(location, "_versions", version))
     folders = {} if values is None else {k: v for k, v in _partition_folders(spark, location).items() if k not in values}
     folders |= {row[0]: version for row in written.select(column).distinct().collect()}

@@ -1,7 +1,12 @@
 """Physical-plan properties the pipelines rely on at scale."""
 
+import re
+
 from splitledger.jobs import core, reports
 from splitledger.operators import rows
+from splitledger.plans.commission import rollup_credits
+from splitledger.plans.models import Models
+from splitledger.plans.refresh import commission_history
 
 
 def _plan(df) -> str:
@@ -39,3 +44,29 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 
 def test_top_one_per_job_uses_a_group_limit(spark, sf001):
     assert "WindowGroupLimit" in _plan(core.stage_form_response(spark, sf001))
+
+
+def test_credits_of_an_invoice_are_added_up_where_it_was_staged(spark, sf001, monkeypatch):
+    monkeypatch.setattr(rows, "SINGLE_TASK_ROWS", 100)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # plans as for tables too large to broadcast
+    try:
+        plan = _plan(rollup_credits(Models(spark, sf001).credit_rows, ["is_valid_split"]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in plan and not re.search(r"hashpartitioning\([^)]*form_response_pk", plan)
+
+
+def test_history_holds_only_the_columns_asked_for(spark, sf001):
+    columns = ["recruiter_name", "inv_date", "total_commission_ytd"]
+    slim, whole = commission_history(Models(spark, sf001), columns=columns), commission_history(Models(spark, sf001))
+    assert sorted(map(str, slim.collect())) == sorted(map(str, whole.select("report_year", *columns).collect()))
+    assert "notes" not in spark.read.parquet(*slim.inputFiles()).columns
+
+
+def test_edit_history_shuffles_no_texts(spark, sf001):
+    node = reports.submission_edit_history(spark, sf001)._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Expand":
+        node = node.children().head()
+    types = [node.output().apply(i).dataType().catalogString() for i in range(node.output().size())]
+    assert not [t for t in types if "string" in t]
