@@ -64,7 +64,8 @@ def commission_report(spark: SparkSession, source_dir: str, params: RunParams =
 def annual_earnings_statement(spark: SparkSession, source_dir: str, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
     """What each person was paid per calendar year, over all reporting years and activity submissions."""
     m = Models(spark, source_dir, params)
-    paid = materialize(m.paid_history, "paid-commissions")
+    paid = materialize(m.paid_history.select("recruiter_name", "inv_date", "invoice_split_commissions_amount", "commission_amount",
+                                             "date_paid"), "paid-commissions")
     secondary = payroll.secondary_earnings(paid, m.config_relationship).select(
         F.col("secondary_recruiter_name").alias("recruiter_name"), "date_paid", F.col("secondary_amount").alias("amount"))
     activity = payroll.activity_bonus(stage_form_activity(m.src.form_activity, None), m.config_bonus)
