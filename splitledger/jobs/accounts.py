@@ -13,6 +13,7 @@ from splitledger.params import DEFAULT_PARAMS, RunParams
 from splitledger.plans import payroll, settlement, statements, summaries
 from splitledger.plans.commission import commission
 from splitledger.plans.models import Models
+from splitledger.plans.refresh import commission_history
 from splitledger.plans.staging import stage_form_activity
 from splitledger.session import materialize
 from splitledger.sources.sinks import publish_table, warehouse_dir
@@ -77,5 +78,6 @@ def annual_earnings_statement(spark: SparkSession, source_dir: str, params: RunP
 def recruiter_trailing_year(spark: SparkSession, source_dir: str, params: RunParams = DEFAULT_PARAMS,
                             warehouse: str | None = None) -> DataFrame:
     """Distinct candidates and typical fees of each recruiter's trailing twelve months, from stored monthly summaries."""
-    monthly = summaries.monthly_summaries(Models(spark, source_dir, params).history)
+    history = commission_history(Models(spark, source_dir, params), columns=summaries.SUMMARISED_COLUMNS)
+    monthly = summaries.monthly_summaries(history)
     return summaries.trailing_figures(_store(monthly, warehouse, "monthly_summaries"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 CANDIDATE_BITS = 13  # 2 ** 13 registers: a standard error of 1.2 percent
 FEE_ITEMS = 800  # accuracy of the fee sketch: ranks within about half a percent
+SUMMARISED_COLUMNS = ["recruiter_name", "inv_date", "candidate_name", "commissionable_sales"]
 
 
 def monthly_summaries(commission: DataFrame) -> DataFrame:
