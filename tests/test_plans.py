@@ -64,6 +64,12 @@ def test_history_holds_only_the_columns_asked_for(spark, sf001):
     assert "notes" not in spark.read.parquet(*slim.inputFiles()).columns
 
 
+def test_rolled_rows_carry_row_numbers_instead_of_hashes(spark, sf001):
+    for rows_of in (Models(spark, sf001).commission, commission_history(Models(spark, sf001))):
+        columns = spark.read.parquet(*rows_of.inputFiles()).columns
+        assert "source_row_number" in columns and "form_response_pk" not in columns
+
+
 def test_edit_history_shuffles_no_texts(spark, sf001):
     node = reports.submission_edit_history(spark, sf001)._jdf.queryExecution().optimizedPlan()
     while node.nodeName() != "Expand":
