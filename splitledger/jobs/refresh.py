@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from splitledger.params import DEFAULT_PARAMS, RunParams
 from splitledger.plans import calendar, quality, refresh
+from splitledger.plans.commission import commission
 from splitledger.plans.models import Models
-from splitledger.session import materialize
 from splitledger.sources.sinks import publish_partitions, publish_table, read_table, warehouse_dir
 
 
@@ -29,12 +29,11 @@ def dim_date(spark: SparkSession, source_dir: str, params: RunParams = RunParams
 def model_outputs(m: Models) -> dict[str, DataFrame]:
     """Every model the declared checks look at, unstored (the marts as computed).
 
-    The staged submissions and the credit rows feed several checks, so they
-    are written once to the shared folder and read from there.
+    Invoice detail and commission feed several checks, so their checked
+    columns are written once to the shared folder and read from there.
     """
-    p = m.params
-    m.__dict__["form_response"] = materialize(m.form_response, "stage_form_response")
-    m.__dict__["credit_rows"] = materialize(m.credit_rows, "credit_rows")
+    refresh.share_newest(m)
+    payout = quality.checked_columns(commission(m.credit_rows, columns=["commission_pk", "recruiter_name"]), "commission_payout")
     return {
         "stage_config_bonus": m.config_bonus,
         "stage_config_commission": m.config_commission,
@@ -43,10 +42,10 @@ def model_outputs(m: Models) -> dict[str, DataFrame]:
         "stage_form_response": m.form_response,
         "stage_form_activity": m.form_activity,
         "stage_form_payment": m.form_payment,
-        "invoice_detail": m.invoice_detail,
-        "commission": m.commission,
+        "invoice_detail": quality.checked_columns(m.invoice_detail, "invoice_detail"),
+        "commission": payout,
         "dim_date": calendar.dim_date(m.spark, *m.calendar_bounds),
-        "commission_payout": m.commission,
+        "commission_payout": payout,
     }
 
 

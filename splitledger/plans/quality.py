@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from splitledger.session import materialize
+
 # (model, column, check) of the project's 24 declared column checks.
 DECLARED_CHECKS = [
     ("stage_config_bonus", "config_bonus_pk", "unique"),
@@ -38,6 +40,11 @@ DECLARED_CHECKS = [
 ]
 
 
+def checked_columns(df: DataFrame, model: str) -> DataFrame:
+    """The columns of a model that checks look at, written once for all of its checks."""
+    return materialize(df.select(*dict.fromkeys(c for m, c, _ in DECLARED_CHECKS if m == model)), f"checked-{model}")
+
+
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """Repeated non-NULL values of ``column`` and how often each occurs."""
     return (df.where(F.col(column).isNotNull()).groupBy(column)

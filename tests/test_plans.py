@@ -2,7 +2,7 @@
 
 import re
 
-from splitledger.jobs import core, reports
+from splitledger.jobs import core, refresh, reports
 from splitledger.operators import rows
 from splitledger.plans.commission import rollup_credits
 from splitledger.plans.models import Models
@@ -70,6 +70,12 @@ def test_rolled_rows_carry_row_numbers_instead_of_hashes(spark, sf001):
         assert "source_row_number" in columns and "form_response_pk" not in columns
 
 
+def test_checks_write_only_the_columns_they_look_at(spark, sf001):
+    outputs = refresh.model_outputs(Models(spark, sf001))
+    for model, columns in {"invoice_detail": ["invoice_detail_pk", "form_response_pk"], "commission": ["commission_pk", "recruiter_name"]}.items():
+        assert spark.read.parquet(*outputs[model].inputFiles()).columns == columns
+
+
 def test_edit_history_shuffles_no_texts(spark, sf001):
     node = reports.submission_edit_history(spark, sf001)._jdf.queryExecution().optimizedPlan()
     while node.nodeName() != "Expand":
