@@ -76,6 +76,12 @@ def test_checks_write_only_the_columns_they_look_at(spark, sf001):
         assert spark.read.parquet(*outputs[model].inputFiles()).columns == columns
 
 
+def test_refresh_keeps_no_whole_copy_of_staged_rows(spark, sf001, tmp_path):
+    sizes = refresh.full_refresh(spark, sf001, warehouse=str(tmp_path))
+    written = {f.rsplit("/", 1)[0] for f in sizes.inputFiles() if "/runs/" in f}
+    assert written and not [f for f in written if "client_name" in spark.read.parquet(f).columns]
+
+
 def test_edit_history_shuffles_no_texts(spark, sf001):
     node = reports.submission_edit_history(spark, sf001)._jdf.queryExecution().optimizedPlan()
     while node.nodeName() != "Expand":
