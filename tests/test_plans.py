@@ -2,7 +2,7 @@
 
 import re
 
-from splitledger.jobs import core, refresh, reports
+from splitledger.jobs import accounts, core, refresh, reports
 from splitledger.operators import rows
 from splitledger.plans.commission import rollup_credits
 from splitledger.plans.models import Models
@@ -82,6 +82,13 @@ def test_refresh_keeps_no_whole_copy_of_staged_rows(spark, sf001, tmp_path):
     assert written and not [f for f in written if "client_name" in spark.read.parquet(f).columns]
 
 
+def test_report_writes_no_key_that_it_does_not_show(spark, sf001, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(accounts, "materialize", lambda df, name: written.extend(df.columns) or df)
+    accounts.commission_report(spark, sf001, warehouse=str(tmp_path))
+    assert "commission_pk" in written and "form_response_pk" not in written
+
+
 def test_edit_history_shuffles_no_texts(spark, sf001):
     node = reports.submission_edit_history(spark, sf001)._jdf.queryExecution().optimizedPlan()
     while node.nodeName() != "Expand":
