@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitledger.llm.words import LETTERS_ONLY, Words, buffer_of, mix, words_of
@@ -26,14 +26,15 @@ from splitledger.session import materialize
 
 SAMPLE_TEXTS = 30_000  # labelled texts fitted on at most, chosen by a hash of their ids
 MAX_STEMS = 200_000  # words and stems that the model keeps, the most telling ones
-LEAST_Z = 4.0  # standard errors by which a stem's log odds must differ from none
-PRIOR_TEXTS = 10.0  # weight of the prior, in texts
+LEAST_Z = 4.5  # certainty of a stem, in standard errors: of a million that tell nothing, a handful reach it
+PRIOR_TEXTS = 3.0  # weight of the prior, in texts
 DRIFT = 0.1  # taken from every word's log odds, so that passages end where the evidence does
 MOST_COUNTED = 5  # times that one text counts a stem at most, however often it repeats it
 SIGNIFICANT = 0.01  # chance of a passage as telling in a harmless text of the same length
-TAIL = (0.8, 0.98)  # quantiles of harmless texts that the extreme-value law is fitted on
+TAIL = 0.8  # quantile of harmless texts above which the extreme-value law is fitted
 STEM_BYTES = (3, 4, 5, 6, 7, 8)
-COPY_WORDS = 4  # shingle size of the sketch that tells copies
+COPY_WORDS = 4  # shingle size of the sketches that tell copies
+SKETCHES = 8  # of which near copies share at least one
 SLOTS = 1 << 21
 SEGMENT = 1 << 19  # bytes of text looked at together
 STEM_COUNTS = ("toxic_texts", "other_texts", "toxic_times", "other_times")
@@ -145,32 +146,32 @@ def surprise(scan: Scan, rate: float, size: float) -> float:
     """Minus the log probability that chance alone gives passages as telling as the text's best ones together.
 
     The r best passages together follow the law of sums of extremes (Karlin
-    and Altschul, 1993); the most surprising r counts, less ln 2 for each.
+    and Altschul, 1993); the most surprising r counts, less ln 2 for each.  As
+    that law holds for telling passages only, the second and later ones must be
+    significant by themselves.
     """
     base, best, total = math.log(size * max(scan.n_words, 1)), 0.0, 0.0
     for r, s in enumerate(sorted((s for _, _, s in scan.passages), reverse=True), 1):
-        if rate * s <= base:
+        if rate * s <= base - (math.log(SIGNIFICANT) if r > 1 else 0.0):
             break
         total += rate * s - base
         best = max(best, total - (r - 1) * math.log(total) + math.lgamma(r + 1) + math.lgamma(r) - r * math.log(2))
     return best
 
 
-def _gumbel(q: float) -> float:
-    return -math.log(-math.log(q))
-
-
 def _law(scans: list[Scan]) -> tuple[float, float]:
-    """Rate and size of the extreme-value law from the best passages of harmless texts."""
-    some = [(max((s for _, _, s in x.passages), default=0.0), math.log(x.n_words)) for x in scans if x.n_words]
+    """Rate and size of the extreme-value law from how far the best passages of harmless texts exceed most others.
+
+    Texts without any passage count by their length alone, as most are where chance words tell nothing.
+    """
+    some = [(max((s for _, _, s in x.passages), default=0.0), x.n_words) for x in scans if x.n_words]
     if len(some) < 10:
         return 1.0, 0.01
     best, length = np.array(some).T
-    rate = 1.0
-    for _ in range(50):  # upper quantiles of best - ln(n) / rate, which no longer depends on the length
-        low, high = np.quantile(best - length / rate, TAIL)
-        rate = min(max(0.5 * rate + 0.5 * (_gumbel(TAIL[1]) - _gumbel(TAIL[0])) / max(high - low, 1e-3), 0.2), 3.0)
-    return rate, float(np.exp(rate * np.quantile(best - length / rate, TAIL[1]) - _gumbel(TAIL[1])))
+    least = np.quantile(best, TAIL)
+    beyond = best[best > least] - least
+    rate = min(max((len(beyond) + 1) / (float(beyond.sum()) + 1), 0.2), 3.0)
+    return rate, (len(beyond) + 1) / float(length.sum()) * math.exp(rate * least)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -185,8 +186,8 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def _sketches(texts: pa.Array) -> np.ndarray:
-    """The least hash of a text's shingles: equal for copies, mostly for near copies, and seldom for others."""
-    out = np.zeros(len(texts), np.uint64)
+    """Pairs of least hashes of a text's shingles: all equal for copies, some for near copies, and seldom any for others."""
+    out = np.tile(np.arange(SKETCHES, dtype=np.uint64), (len(texts), 1))
     for words in words_of(texts, LETTERS_ONLY):
         for doc, (a, b) in enumerate(zip(words.bounds, words.bounds[1:], strict=False)):
             h = words.hashes[a:b]
@@ -195,7 +196,8 @@ def _sketches(texts: pa.Array) -> np.ndarray:
                 rolled = h[:len(h) - size + 1].copy()
                 for i in range(1, size):
                     rolled = mix(rolled * np.uint64(31) + h[i:len(h) - size + 1 + i])
-                out[words.first + doc] = rolled.min()
+                least = np.array([mix(rolled ^ np.uint64(i)).min() for i in range(2 * SKETCHES)])
+                out[words.first + doc] = mix(least[::2] * np.uint64(31) + least[1::2])
     return out
 
 
@@ -242,15 +244,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", key:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_sketches(batch.column("text")).view(np.int64))],
-                                             names=["_key", "toxic", "text", "sketch"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(_sketches(batch.column("text")).view(np.int64)), pa.list_(pa.int64()))],
+                                             names=["_key", "toxic", "text", "sketches"])
 
     texts = (docs.select(F.col(key).cast("string").alias("_key"), F.col(text).alias("text")).where("text IS NOT NULL")
              .join(F.broadcast(some.withColumn("_key", F.col("_key").cast("string"))), "_key").select("_key", "toxic", "text"))
-    sketched = materialize(texts.mapInArrow(sketch, "_key string, toxic double, text string, sketch long"), "labelled-texts")
-    single = sketched.groupBy("sketch", "toxic").agg(F.min("_key").alias("_key"))  # at most sample_texts rows
-    chosen = sketched.join(F.broadcast(single.select("_key", "toxic")), ["_key", "toxic"]).withColumn(
-        "part", F.when(F.pmod(F.xxhash64("sketch", F.lit(7)), F.lit(3)) == 0, 1).otherwise(0))
+    sketched = materialize(texts.mapInArrow(sketch, "_key string, toxic double, text string, sketches array<long>"), "labelled-texts")
+    # Of texts that share a sketch and the label, the first counts: else the chance words of a text copied often would tell.
+    first_of = Window.partitionBy("sketch", "toxic")
+    single = (sketched.select("_key", "toxic", F.explode("sketches").alias("sketch")).withColumn("first", F.min("_key").over(first_of))
+              .groupBy("_key").agg(F.max(F.col("first") != F.col("_key")).alias("copy")).where("NOT copy"))  # at most sample_texts rows
+    chosen = sketched.join(F.broadcast(single.select("_key")), "_key").withColumn(
+        "part", F.when(F.pmod(F.xxhash64(F.col("sketches")[0], F.lit(7)), F.lit(3)) == 0, 1).otherwise(0))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -260,15 +265,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", key:
     sizes = first.agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("o")).first()
     n_toxic, n_other = sizes["t"] or 0.0, sizes["o"] or 0.0
 
-    def log_odds(toxic: str, other: str) -> tuple[F.Column, F.Column]:
-        prior = PRIOR_TEXTS * (F.col(toxic) + F.col(other)) / max(n_toxic + n_other, 1.0)
-        a, b = F.col(toxic) + prior, F.col(other) + prior
-        odds = F.log(a / (n_toxic + PRIOR_TEXTS)) - F.log(b / (n_other + PRIOR_TEXTS))
-        return odds, F.abs(odds) / F.sqrt(1 / a + 1 / b)
+    share = (n_toxic + 1) / (n_toxic + n_other + 2)  # of toxic texts
+
+    def log_odds(toxic: str, other: str) -> F.Column:
+        return F.log((F.col(toxic) + PRIOR_TEXTS * share) / (F.col(other) + PRIOR_TEXTS * (1 - share))) - math.log(share / (1 - share))
+
+    def certainty(toxic: str, other: str) -> F.Column:
+        a, b = F.col(toxic), F.col(other)
+        gains = [F.when(x > 0, x * F.log(x / ((a + b) * expected))).otherwise(0.0) for x, expected in ((a, share), (b, 1 - share))]
+        return F.sqrt(F.greatest(2 * (gains[0] + gains[1]), F.lit(0.0)))
 
     stems = (first.mapInArrow(count, ", ".join(["stem long", *(f"{c} double" for c in STEM_COUNTS)]))
              .groupBy("stem").agg(*[F.sum(c).alias(c) for c in STEM_COUNTS])
-             .select("stem", log_odds(*STEM_COUNTS[2:])[0].alias("odds"), log_odds(*STEM_COUNTS[:2])[1].alias("z"))
+             .select("stem", log_odds(*STEM_COUNTS[2:]).alias("odds"), certainty(*STEM_COUNTS[:2]).alias("z"))
              .where(F.col("z") >= LEAST_Z).orderBy(F.desc("z"), "stem").limit(MAX_STEMS).toPandas())
     table = _slots_of(stems["stem"].to_numpy(np.int64).view(np.uint64), stems["odds"].to_numpy(np.float32), stems["z"].to_numpy(np.float32))
     model = ToxicityModel(*table, 1.0, 0.01, 1.0, 0.0)

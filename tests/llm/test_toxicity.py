@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from splitledger.llm.toxicity import find_toxic_passages, fit_toxicity, maximal_segments
+from splitledger.llm.toxicity import Scan, find_toxic_passages, fit_toxicity, maximal_segments, surprise
 
 BAD = ["zorgish", "zorgling", "zorgmaw", "vilefrob", "snarkpest"]  # made-up words that stand for insults
 
@@ -57,6 +57,11 @@ def test_held_out_texts(spark):
     assert found[5000].toxicity == found[5001].toxicity < 0.5 and not found[5000].passages
 
 
+def test_many_weak_passages_are_no_surprise():
+    weak = Scan(400, [(0, 0, 0.3)] * 60)
+    assert surprise(weak, 0.8, 0.002) < 1 < surprise(Scan(400, [(0, 0, 12.0)]), 0.8, 0.002)
+
+
 def test_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int")
