@@ -54,7 +54,7 @@ def commission_report(spark: SparkSession, source_dir: str, params: RunParams =
     """The commission report of the reporting year, stored and checked."""
     m = Models(spark, source_dir, params)
     shown = ["company", "candidate_name", "inv_due_date", "commissionable_sales", "total_sales_ytd", "notes"]
-    rows = materialize(commission(m.credit_rows, keep=["is_valid_split"], columns=[*payroll.PAYMENT_COLUMNS, *shown]), "commission")
+    rows = materialize(commission(m.paid_credit_rows, keep=["is_valid_split", "first_payment_date"], columns=[*payroll.PAYMENT_COLUMNS, *shown]), "commission")
     paid = payroll.commission_payments(rows, m.config_commission, m.config_relationship, m.src.form_payment, keep=[*shown, "is_valid_split"])
     report = _store(statements.commission_report(paid, payroll.threshold_bonus(rows, m.config_bonus),
                                                  payroll.activity_bonus(m.form_activity, m.config_bonus)), warehouse, "commission_report")

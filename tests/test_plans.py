@@ -6,6 +6,7 @@ from splitledger.jobs import accounts, core, refresh, reports
 from splitledger.operators import rows
 from splitledger.plans.commission import rollup_credits
 from splitledger.plans.models import Models
+from splitledger.plans import payroll
 from splitledger.plans.refresh import commission_history
 
 
@@ -95,3 +96,17 @@ def test_edit_history_shuffles_no_texts(spark, sf001):
         node = node.children().head()
     types = [node.output().apply(i).dataType().catalogString() for i in range(node.output().size())]
     assert not [t for t in types if "string" in t]
+
+
+def test_payment_dates_need_no_shuffle_of_commission_rows(spark, sf001):
+    m = Models(spark, sf001)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # plans as for tables too large to broadcast
+    try:
+        plans = [_plan(reports.commission_hold_dates(spark, sf001)), _plan(m.paid_history)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert not [p for p in plans if re.search(r"hashpartitioning\(job_order_number", p)]
+    rows = m.commission
+    expected = payroll.commission_hold_dates(rows, m.config_relationship, m.src.form_payment)
+    assert sorted(map(str, reports.commission_hold_dates(spark, sf001).collect())) == sorted(map(str, expected.collect()))
