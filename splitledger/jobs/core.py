@@ -11,6 +11,7 @@ from splitledger.params import DEFAULT_PARAMS, RunParams
 from splitledger.plans import invoices
 from splitledger.plans.commission import commission as build_commission
 from splitledger.plans.models import Models
+from splitledger.plans.quality import check_unique
 from splitledger.sources.sinks import publish_table, publish_view, warehouse_dir
 
 
@@ -87,8 +88,7 @@ def assert_payout_checks(table: DataFrame) -> None:
     nulls = table.agg(
         F.sum(F.col("commission_pk").isNull().cast("long")).alias("pk"),
         F.sum(F.col("recruiter_name").isNull().cast("long")).alias("name")).first()
-    repeated = (table.where(F.col("commission_pk").isNotNull()).groupBy("commission_pk").count()
-                .where("count > 1").limit(1).count())
+    repeated = check_unique(table, "commission_pk").limit(1).count()
     if (nulls["pk"] or 0) or (nulls["name"] or 0) or repeated:
         raise DataQualityError(
             f"commission_payout checks failed: null pk={nulls['pk']}, null name={nulls['name']}, "

@@ -26,14 +26,16 @@ def dim_date(spark: SparkSession, source_dir: str, params: RunParams = RunParams
     return spark.read.parquet(path)
 
 
-def model_outputs(m: Models) -> dict[str, DataFrame]:
+def model_outputs(m: Models, read_once: bool = False) -> dict[str, DataFrame]:
     """Every model the declared checks look at, unstored (the marts as computed).
 
     Invoice detail and commission feed several checks, so their checked
-    columns are written once to the shared folder and read from there.
+    columns are written once to the shared folder and read from there, unless
+    the caller says that it reads every model only once.
     """
+    checked = (lambda df, model: df) if read_once else quality.checked_columns
     refresh.share_newest(m)
-    payout = quality.checked_columns(commission(m.credit_rows, columns=["commission_pk", "recruiter_name"]), "commission_payout")
+    payout = checked(commission(m.credit_rows, columns=["commission_pk", "recruiter_name"]), "commission_payout")
     return {
         "stage_config_bonus": m.config_bonus,
         "stage_config_commission": m.config_commission,
@@ -42,7 +44,7 @@ def model_outputs(m: Models) -> dict[str, DataFrame]:
         "stage_form_response": m.form_response,
         "stage_form_activity": m.form_activity,
         "stage_form_payment": m.form_payment,
-        "invoice_detail": quality.checked_columns(m.invoice_detail, "invoice_detail"),
+        "invoice_detail": checked(m.invoice_detail, "invoice_detail"),
         "commission": payout,
         "dim_date": calendar.dim_date(m.spark, *m.calendar_bounds),
         "commission_payout": payout,
@@ -56,7 +58,7 @@ def quality_checks(spark: SparkSession, source_dir: str, params: RunParams = DEF
 
 def duplicate_key_report(spark: SparkSession, source_dir: str, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
     """Every repeated key value found by the uniqueness checks."""
-    return quality.duplicate_key_report(model_outputs(Models(spark, source_dir, params)))
+    return quality.duplicate_key_report(model_outputs(Models(spark, source_dir, params), read_once=True))
 
 
 def full_refresh(spark: SparkSession, source_dir: str, params: RunParams = DEFAULT_PARAMS,

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from splitledger.session import materialize
 
@@ -45,10 +46,22 @@ def checked_columns(df: DataFrame, model: str) -> DataFrame:
     return materialize(df.select(*dict.fromkeys(c for m, c, _ in DECLARED_CHECKS if m == model)), f"checked-{model}")
 
 
+def count_values(df: DataFrame, column: str, out: str) -> DataFrame:
+    """Every value of ``column`` (NULL included) and how often it occurs.
+
+    Hash keys do not compress, so they are shuffled as their 16 bytes instead
+    of 32 characters; any other text stays as it is.
+    """
+    if df.schema[column].dataType != T.StringType():
+        return df.groupBy(column).agg(F.count(F.lit(1)).alias(out))
+    value, is_hash = F.col(column), F.col(column).rlike(r"^[0-9a-f]{32}\z")
+    packed = df.select(F.when(is_hash, F.unhex(value)).alias("_hash"), F.when(~is_hash, value).alias("_text"))
+    return packed.groupBy("_hash", "_text").agg(F.count(F.lit(1)).alias(out)).select(F.coalesce(F.lower(F.hex("_hash")), "_text").alias(column), out)
+
+
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """Repeated non-NULL values of ``column`` and how often each occurs."""
-    return (df.where(F.col(column).isNotNull()).groupBy(column)
-            .agg(F.count(F.lit(1)).alias("occurrences")).where("occurrences > 1"))
+    return count_values(df.where(F.col(column).isNotNull()), column, "occurrences").where("occurrences > 1")
 
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
@@ -68,7 +81,7 @@ def quality_report(models: dict[str, DataFrame], checks=DECLARED_CHECKS) -> Data
     parts = []
     unique_cols = [(m, c) for m, c, k in checks if k == "unique"]
     for model, column in unique_cols:
-        counts = models[model].groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+        counts = count_values(models[model], column, "_n")
         summary = counts.agg(
             F.count(F.when(F.col(column).isNotNull() & (F.col("_n") > 1), 1)).alias("_unique"),
             F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("_n"))), F.lit(0)).alias("_nulls"))
@@ -96,12 +109,19 @@ def quality_report(models: dict[str, DataFrame], checks=DECLARED_CHECKS) -> Data
 
 
 def duplicate_key_report(models: dict[str, DataFrame], checks=DECLARED_CHECKS) -> DataFrame:
-    """Every repeated value found by the uniqueness checks, as text, with its count."""
+    """Every repeated value found by the uniqueness checks, as text, with its count.
+
+    Models that are one and the same table are looked through once.
+    """
+    same: dict[tuple[int, str], list[str]] = {}
+    for model, column, check in checks:
+        if check == "unique":
+            same.setdefault((id(models[model]), column), []).append(model)
     parts = [
-        check_unique(models[model], column).select(
-            F.lit(model).alias("model"), F.lit(column).alias("column_name"),
+        check_unique(models[names[0]], column).select(
+            F.explode(F.array(*map(F.lit, names))).alias("model"), F.lit(column).alias("column_name"),
             F.col(column).cast("string").alias("value"), F.col("occurrences").cast("long"))
-        for model, column, check in checks if check == "unique"
+        for (_, column), names in same.items()
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -1,5 +1,7 @@
 """Declared checks on a deliberately dirty table (made-up keys for the test)."""
 
+from splitledger.jobs import refresh
+from splitledger.plans import quality
 from splitledger.plans.quality import check_not_null, check_unique, duplicate_key_report, quality_report
 
 
@@ -18,3 +20,19 @@ def test_checks_count_failures_and_never_stop(spark):
     assert check_not_null(dirty, "k").count() == 2
     report = duplicate_key_report({"dirty": dirty, "clean": clean}, checks).collect()
     assert sorted((r.model, r.value, r.occurrences) for r in report) == [("dirty", "a", 2), ("dirty", "c", 3)]
+
+
+def test_hash_keys_are_shuffled_as_bytes(spark):
+    key = "0123456789abcdef" * 2
+    keys = [key, key, key.upper(), key.upper(), key + "\n", key + "\n", key[:-1], "", "", None, None]
+    rows = spark.createDataFrame([(k,) for k in keys], "k string")
+    repeated = check_unique(rows, "k")
+    assert sorted(map(tuple, repeated.collect())) == sorted([(key, 2), (key.upper(), 2), (key + "\n", 2), ("", 2)])
+    assert "hashpartitioning(_hash" in repeated._jdf.queryExecution().executedPlan().toString()
+
+
+def test_duplicate_report_writes_no_checked_columns(spark, sf001, monkeypatch):
+    written = []
+    monkeypatch.setattr(quality, "materialize", lambda df, name: written.append(name) or df)
+    report = refresh.duplicate_key_report(spark, sf001)
+    assert not written and {r.model for r in report.select("model").distinct().collect()} == {"invoice_detail"}
